@@ -52,6 +52,7 @@ def latest_at_or_before(
     p = probes.select(
         *[F.col(c).alias(k) for c, k in zip(probe_keys, keys)], symbol, day, F.col(at).alias("_at")
     ).withColumn("_pb", _bucket(F.col("_at"), bucket_micros))
+    q = q.join(p.select(symbol, day).distinct(), [symbol, day], "left_semi")
 
     own = (
         p.withColumnRenamed("_pb", "_b")
@@ -123,6 +124,8 @@ def first_exit_trigger(
         .withColumn("_b", _bucket(F.col("ts"), bucket_micros))
         .withColumn("_sq", at_or_after_square_off("ts", session))
     )
+    # Only contract-days with an entry are searched.
+    q = q.join(e.select(symbol, day).distinct(), [symbol, day], "left_semi")
     summary = q.groupBy(symbol, day, "_b").agg(
         F.min("ltp").alias("_lo"), F.max("ltp").alias("_hi"), F.max("_sq").alias("_any_sq")
     )

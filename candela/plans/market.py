@@ -19,7 +19,7 @@ from candela.operators import signals as sig
 from candela.operators.reports import with_bar_change
 from candela.params import DEFAULT_INDICATORS, DEFAULT_SESSION
 from candela.sources import ticks as tick_src
-from candela.sources.tables import read_table, write_output
+from candela.sources.tables import materialize, read_table, write_output
 
 INDICATOR_COLUMNS = ["rsi", "macd_line", "signal_line", "macd_hist", "ma_fast", "ma_slow"]
 FRAME_COLUMNS = bar_ops.BAR_COLUMNS + INDICATOR_COLUMNS
@@ -166,8 +166,8 @@ def trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_signal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade signals without writing them, for jobs that consume them."""
-    return sig.trade_signals(chart_frame(spark, data_dir), DEFAULT_SESSION)
+    """The trade signals without writing them, materialized for jobs that fan them out."""
+    return materialize(sig.trade_signals(chart_frame(spark, data_dir), DEFAULT_SESSION))
 
 
 def filter_trading_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from candela.plans.market import session_bars, trade_signal_rows
 from candela.sources import accounts as acc
 from candela.sources import instruments as ins
 from candela.sources import quotes as quo
-from candela.sources.tables import checkpoint_dir, output_path, read_table, write_output, write_table
+from candela.sources.tables import checkpoint_dir, materialize, output_path, read_table, write_output, write_table
 
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,40 +43,50 @@ def symbol_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.symbol_metadata(read_table(spark, data_dir, "universe"))
 
 
-def matched_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.select_atm_contract(
-        trade_signal_rows(spark, data_dir), symbol_steps(spark, data_dir), instruments(spark, data_dir)
-    )
+def matched_signals(spark: SparkSession, data_dir: str, signals: DataFrame | None = None) -> DataFrame:
+    if signals is None:
+        signals = trade_signal_rows(spark, data_dir)
+    return con.select_atm_contract(signals, symbol_steps(spark, data_dir), instruments(spark, data_dir))
 
 
-def priced_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_signals(spark: SparkSession, data_dir: str, signals: DataFrame | None = None) -> DataFrame:
     """Every trade signal with its contract (or nulls) and premium (or null)."""
-    matched = matched_signals(spark, data_dir)
+    matched = materialize(matched_signals(spark, data_dir, signals))
     premium = con.asof_premium(matched, quotes(spark, data_dir)).select("underlying", "ts", "premium")
-    return matched.join(premium, ["underlying", "ts"], "left")
+    return materialize(matched.join(premium, ["underlying", "ts"], "left"))
 
 
 def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.account_risk(read_table(spark, data_dir, "accounts"), DEFAULT_RISK)
 
 
-def subscribed_signal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscribed_signal_rows(
+    spark: SparkSession, data_dir: str, priced: DataFrame | None = None, risk: DataFrame | None = None
+) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
-    return ent.subscribed_signals(
-        priced_signals(spark, data_dir), acc.subscriptions(accounts), acc.account_risk(accounts), DEFAULT_SESSION
-    )
-
-
-def ledger_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger decision (ENTER or the first SKIP gate), checkpointed."""
-    rows = subscribed_signal_rows(spark, data_dir)
-    exits = ent.planned_exits(rows, usable_quotes(spark, data_dir), DEFAULT_SESSION)
+    if priced is None:
+        priced = priced_signals(spark, data_dir)
+    if risk is None:
+        risk = acc.account_risk(accounts, DEFAULT_RISK)
+    return ent.subscribed_signals(priced, acc.subscriptions(accounts), risk, DEFAULT_SESSION)
+
+
+def decisions_of(spark: SparkSession, data_dir: str, rows: DataFrame, exit_quotes: DataFrame | None = None) -> DataFrame:
+    """Replay the ledger over subscribed signal rows; the decisions are checkpointed."""
+    if exit_quotes is None:
+        exit_quotes = usable_quotes(spark, data_dir)
+    exits = ent.planned_exits(rows, exit_quotes, DEFAULT_SESSION)
     universe = read_table(spark, data_dir, "universe")
     decisions = led.replay_decisions(ent.decision_rows(rows, exits, universe))
     checkpoint_dir(spark)
     return decisions.checkpoint(eager=True)
 
 
+def ledger_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger decision (ENTER or the first SKIP gate), checkpointed."""
+    return decisions_of(spark, data_dir, subscribed_signal_rows(spark, data_dir))
+
+
 def ledger_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.trades_of(ledger_decisions(spark, data_dir))
 

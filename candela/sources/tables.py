@@ -100,3 +100,13 @@ def write_output(
     """Write a job output table for a dataset and return it with ``columns`` selected."""
     written = write_table(df, output_path(spark, data_dir, table), partition_by)
     return written.select(*(columns or df.columns))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and return the materialized copy.
+
+    Used where one intermediate feeds several branches of a plan, so the
+    work behind it (for example a Python kernel) runs once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
