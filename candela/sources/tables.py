@@ -79,14 +79,24 @@ def write_table(
     ``dynamic`` replaces only the partitions present in ``df`` and leaves the
     other partitions of the table untouched.
     """
+    save_table(df, path, partition_by, mode, dynamic)
+    return df.sparkSession.read.parquet(path)
+
+
+def save_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    mode: str = "overwrite",
+    dynamic: bool = False,
+) -> None:
+    """Write ``df`` as Parquet without reading it back (see ``write_table``)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    spark = df.sparkSession
-    return spark.read.parquet(path)
 
 
 def write_output(
