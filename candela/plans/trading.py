@@ -39,6 +39,20 @@ def usable_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quo.with_trade_date(quotes(spark, data_dir).where(F.col("ltp") > 0), DEFAULT_SESSION)
 
 
+def quotes_for(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """Decoded quotes of the (trading_symbol, trade_date) pairs in ``wanted`` only.
+
+    The landed responses are semi-joined to the wanted contract-days before
+    any JSON is parsed, so only quotes that can matter are decoded.
+    """
+    raw = read_table(spark, data_dir, "quote_payloads").withColumn(
+        "trade_date", market_date("ts", DEFAULT_SESSION.market_tz)
+    )
+    pairs = wanted.select("trading_symbol", "trade_date").where(F.col("trading_symbol").isNotNull()).distinct()
+    relevant = raw.join(pairs, ["trading_symbol", "trade_date"], "left_semi").drop("trade_date")
+    return quo.with_trade_date(quo.decode_quotes(relevant), DEFAULT_SESSION)
+
+
 def symbol_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.symbol_metadata(read_table(spark, data_dir, "universe"))
 
@@ -52,7 +66,9 @@ def matched_signals(spark: SparkSession, data_dir: str, signals: DataFrame | Non
 def priced_signals(spark: SparkSession, data_dir: str, signals: DataFrame | None = None) -> DataFrame:
     """Every trade signal with its contract (or nulls) and premium (or null)."""
     matched = materialize(matched_signals(spark, data_dir, signals))
-    premium = con.asof_premium(matched, quotes(spark, data_dir)).select("underlying", "ts", "premium")
+    wanted = matched.withColumn("trade_date", market_date("decision_ts", DEFAULT_SESSION.market_tz))
+    q = quotes_for(spark, data_dir, wanted).drop("trade_date")
+    premium = con.asof_premium(matched, q).select("underlying", "ts", "premium")
     return materialize(matched.join(premium, ["underlying", "ts"], "left"))
 
 
@@ -74,7 +90,7 @@ def subscribed_signal_rows(
 def decisions_of(spark: SparkSession, data_dir: str, rows: DataFrame, exit_quotes: DataFrame | None = None) -> DataFrame:
     """Replay the ledger over subscribed signal rows; the decisions are checkpointed."""
     if exit_quotes is None:
-        exit_quotes = usable_quotes(spark, data_dir)
+        exit_quotes = quotes_for(spark, data_dir, rows).where(F.col("ltp") > 0)
     exits = ent.planned_exits(rows, exit_quotes, DEFAULT_SESSION)
     universe = read_table(spark, data_dir, "universe")
     decisions = led.replay_decisions(ent.decision_rows(rows, exits, universe))
@@ -112,7 +128,10 @@ def unmatched_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return con.asof_premium(matched_signals(spark, data_dir), quotes(spark, data_dir), DEFAULT_SESSION)
+    matched = materialize(matched_signals(spark, data_dir))
+    wanted = matched.withColumn("trade_date", market_date("decision_ts", DEFAULT_SESSION.market_tz))
+    q = quotes_for(spark, data_dir, wanted).drop("trade_date")
+    return con.asof_premium(matched, q, DEFAULT_SESSION)
 
 
 def nearest_expiry(spark: SparkSession, data_dir: str, as_of: str = "2026-03-13") -> DataFrame:
