@@ -1,7 +1,7 @@
 """Reading landed tables and writing job outputs.
 
 Outputs are Parquet tables under one output root. The root comes from the
-session: ``candela.output.dir`` if set, else a ``candela`` folder inside the
+session: ``spark.candela.output.dir`` if set, else a ``candela`` folder inside the
 cluster's shared ``spark.checkpoint.dir``. Only a local-mode session without
 either setting gets a fresh private folder (as in tests and notebooks); on a
 cluster a missing setting is an error, because executors and the driver must
@@ -14,11 +14,12 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.sources import schemas
 
-OUTPUT_DIR_CONF = "candela.output.dir"
+OUTPUT_DIR_CONF = "spark.candela.output.dir"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -80,7 +81,12 @@ def write_table(
     other partitions of the table untouched.
     """
     save_table(df, path, partition_by, mode, dynamic)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # Nothing was written (no rows): the table is empty with the written schema.
+        return spark.createDataFrame([], df.schema)
 
 
 def save_table(

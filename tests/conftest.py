@@ -35,7 +35,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candela-test-ckpt-"))
-    session.conf.set("candela.output.dir", tempfile.mkdtemp(prefix="candela-test-out-"))
+    session.conf.set("spark.candela.output.dir", tempfile.mkdtemp(prefix="candela-test-out-"))
     yield session
 
 
