@@ -27,7 +27,7 @@ from candela.sources import instruments as ins
 from candela.sources import quotes as quo
 from candela.sources import ticks as tick_src
 from candela.sources import vendor as ven
-from candela.sources.tables import checkpoint_dir, output_path, read_table, write_output, write_table
+from candela.sources.tables import checkpoint_dir, materialize, output_path, read_table, write_output, write_table
 
 # ---- broker candles ---------------------------------------------------------
 
@@ -129,8 +129,10 @@ def load_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed quotes written as the quotes table; unusable responses written to quarantine."""
     raw = read_table(spark, data_dir, "quote_payloads")
-    write_output(spark, data_dir, "quote_quarantine", quo.quarantined_quotes(raw))
-    decoded = quo.with_trade_date(quo.decode_quotes(raw), DEFAULT_SESSION)
+    classified = materialize(quo.classify_quotes(raw))
+    bad = classified.where(F.col("reason").isNotNull()).select("trading_symbol", "ts", "recv_ts", "payload", "reason")
+    write_output(spark, data_dir, "quote_quarantine", bad)
+    decoded = quo.with_trade_date(classified.where(F.col("reason").isNull()).select(*quo.QUOTE_COLUMNS), DEFAULT_SESSION)
     return write_output(spark, data_dir, "quotes", decoded, ["trade_date"], quo.QUOTE_COLUMNS)
 
 

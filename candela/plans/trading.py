@@ -196,9 +196,11 @@ def cap_daily_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- exits on stand-in entries ---------------------------------------------
 
 
-def stand_in_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stand_in_entries(spark: SparkSession, data_dir: str, usable: DataFrame | None = None) -> DataFrame:
     """Per contract and market date, its first usable quote inside the entry window, as an entry."""
-    q = usable_quotes(spark, data_dir).where(in_entry_window("ts", DEFAULT_SESSION))
+    if usable is None:
+        usable = usable_quotes(spark, data_dir)
+    q = usable.where(in_entry_window("ts", DEFAULT_SESSION))
     first = q.groupBy("trading_symbol", "trade_date").agg(
         F.min_by(F.struct("ts", "ltp"), F.struct("ts", "recv_ts", "ltp")).alias("_e")
     )
@@ -216,9 +218,10 @@ def stand_in_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stand-in entry, the first later quote that stops, targets or squares it off."""
-    entries = stand_in_entries(spark, data_dir)
+    usable = materialize(usable_quotes(spark, data_dir))
+    entries = materialize(stand_in_entries(spark, data_dir, usable))
     keys = ["trading_symbol", "trade_date"]
-    exits = first_exit_trigger(entries, usable_quotes(spark, data_dir), keys, session=DEFAULT_SESSION)
+    exits = first_exit_trigger(entries, usable, keys, session=DEFAULT_SESSION)
     return entries.join(exits, keys, "left").select(
         "trading_symbol", "trade_date", "entry_ts", "entry_price", "exit_ts", "exit_price", "reason"
     )
@@ -226,8 +229,8 @@ def first_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_reason_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable quote after a stand-in entry, classified as stop, target, square-off or hold."""
-    entries = stand_in_entries(spark, data_dir).select("trading_symbol", "trade_date", "entry_ts", "entry_price")
-    q = usable_quotes(spark, data_dir)
+    q = materialize(usable_quotes(spark, data_dir))
+    entries = stand_in_entries(spark, data_dir, q).select("trading_symbol", "trade_date", "entry_ts", "entry_price")
     joined = q.join(entries, ["trading_symbol", "trade_date"], "inner").where(F.col("ts") > F.col("entry_ts"))
     chg = change_pct("ltp", "entry_price")
     r = DEFAULT_RISK
@@ -245,9 +248,10 @@ def exit_reason_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and percent return of every stand-in entry that exits."""
-    entries = stand_in_entries(spark, data_dir)
+    usable = materialize(usable_quotes(spark, data_dir))
+    entries = materialize(stand_in_entries(spark, data_dir, usable))
     keys = ["trading_symbol", "trade_date"]
-    exits = first_exit_trigger(entries, usable_quotes(spark, data_dir), keys, session=DEFAULT_SESSION)
+    exits = first_exit_trigger(entries, usable, keys, session=DEFAULT_SESSION)
     closed = entries.join(exits, keys, "inner").where(F.col("exit_ts").isNotNull())
     return closed.select(
         "trading_symbol",

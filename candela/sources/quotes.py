@@ -16,7 +16,13 @@ from candela.params import DEFAULT_SESSION, QUOTE_KEY_PREFIX, SessionParams
 
 QUOTE_COLUMNS = ["trading_symbol", "ts", "recv_ts", "ltp"]
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# The first value token of a JSON object: a JSON number, a literal, or the
+# opening character of a string, object or array.
+_FIRST_VALUE = (
+    r'^\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*'
+    r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|null|true|false|"|\{|\[)'
+)
+_NUMBER = r"^-?[0-9]"
 
 
 def first_key(payload: Column) -> Column:
@@ -25,25 +31,38 @@ def first_key(payload: Column) -> Column:
 
 
 def with_parsed_payload(df: DataFrame) -> DataFrame:
-    """Adds ``_key`` (first key), ``_kind`` (variant type of the first value) and ``ltp``."""
-    parsed = df.withColumn("_v", F.try_parse_json("payload")).withColumn("_key", first_key(F.col("payload")))
-    first = F.expr("try_variant_get(_v, concat('$[\"', _key, '\"]'), 'variant')")
+    """Adds ``_keys`` (keys of a JSON object, null if the text is not one), ``_token`` and ``ltp``.
+
+    ``json_object_keys`` validates the whole text; on a valid object the
+    first value starts right after the first key, where ``_token`` reads it.
+    Both are evaluated once per row (bound through a one-element
+    ``transform``) and the classification reads the bound values.
+    """
+    bound = F.transform(
+        F.array(F.col("payload")),
+        lambda p: F.struct(
+            F.json_object_keys(p).alias("keys"),
+            F.regexp_extract(p, _FIRST_VALUE, 1).alias("token"),
+        ),
+    )[0]
+    parsed = df.withColumn("_parsed", bound)
     return (
-        parsed.withColumn("_root", F.schema_of_variant("_v"))
-        .withColumn("_first", F.when(F.col("_key").isNotNull(), first))
-        .withColumn("_kind", F.schema_of_variant("_first"))
-        .withColumn("ltp", F.expr("try_variant_get(_first, '$', 'double')"))
+        parsed.withColumn("_keys", F.col("_parsed.keys"))
+        .withColumn("_token", F.col("_parsed.token"))
+        .withColumn("_key", F.try_element_at(F.col("_keys"), F.lit(1)))
+        .withColumn("ltp", F.when(F.col("_token").rlike(_NUMBER), F.col("_token").cast("double")))
+        .drop("_parsed")
     )
 
 
 def quote_defect() -> Column:
     """Why a parsed response carries no usable price, or null."""
-    root, kind = F.col("_root"), F.col("_kind")
+    token = F.col("_token")
     return (
-        F.when(root.isNull() | ~root.startswith("OBJECT"), F.lit("not_json_object"))
-        .when(F.col("_key").isNull(), F.lit("empty_object"))
-        .when(kind.isNull() | (kind == "VOID"), F.lit("null_price"))
-        .when(~kind.rlike(_NUMERIC_VARIANT), F.lit("non_numeric_price"))
+        F.when(F.col("_keys").isNull(), F.lit("not_json_object"))
+        .when(F.size("_keys") == 0, F.lit("empty_object"))
+        .when(token == "null", F.lit("null_price"))
+        .when(~token.rlike(_NUMBER), F.lit("non_numeric_price"))
     )
 
 
