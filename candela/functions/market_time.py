@@ -9,6 +9,10 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import lru_cache
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,10 +48,29 @@ def market_wall_clock(ts, tz: str = DEFAULT_SESSION.market_tz) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
+@lru_cache(maxsize=None)
+def fixed_offset_micros(tz: str) -> int | None:
+    """The zone's UTC offset in microseconds if it has not changed since 1970 (nor is scheduled to), else None."""
+    zone = ZoneInfo(tz)
+    offsets = {
+        dt.datetime(year, month, 15, 12, tzinfo=zone).utcoffset()
+        for year in range(1970, 2101)
+        for month in (1, 4, 7, 10)
+    }
+    if len(offsets) != 1:
+        return None
+    return int(offsets.pop().total_seconds()) * MICROS_PER_SECOND
+
+
 def market_micros(ts, tz: str = DEFAULT_SESSION.market_tz) -> Column:
-    """Microseconds from 1970-01-01 00:00 market wall clock to the instant's wall clock."""
-    if tz in ("UTC", "Etc/UTC"):
-        return F.unix_micros(_col(ts))
+    """Microseconds from 1970-01-01 00:00 market wall clock to the instant's wall clock.
+
+    Zones with one fixed offset (such as Asia/Kolkata) use plain arithmetic;
+    others convert through the zone's rules row by row.
+    """
+    offset = fixed_offset_micros(tz)
+    if offset is not None:
+        return F.unix_micros(_col(ts)) + F.lit(offset)
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), market_wall_clock(ts, tz))
 
 
