@@ -396,7 +396,7 @@ def daily_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = day.join(run, ["account_id", "trade_date"], "left").join(risk, "account_id", "left")
     return out.select(
         "account_id", "trade_date", "trades", "closed_trades", "open_trades", "realized_pnl", "min_running_pnl",
-        "loss_limit", F.coalesce(F.col("min_running_pnl") <= -F.col("loss_limit"), F.lit(False)).alias("limit_hit"),
+        "loss_limit", (F.col("min_running_pnl") <= -F.col("loss_limit")).alias("limit_hit"),
     )
 
 
