@@ -63,13 +63,24 @@ def matched_signals(spark: SparkSession, data_dir: str, signals: DataFrame | Non
     return con.select_atm_contract(signals, symbol_steps(spark, data_dir), instruments(spark, data_dir))
 
 
-def priced_signals(spark: SparkSession, data_dir: str, signals: DataFrame | None = None) -> DataFrame:
-    """Every trade signal with its contract (or nulls) and premium (or null)."""
+def priced_signals_and_quotes(
+    spark: SparkSession, data_dir: str, signals: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Trade signals with contract and premium, and the decoded quotes of their contract-days.
+
+    Entries and their exits only ever concern these contract-days, so the
+    quotes are decoded once and serve both the premiums and the exit search.
+    """
     matched = materialize(matched_signals(spark, data_dir, signals))
     wanted = matched.withColumn("trade_date", market_date("decision_ts", DEFAULT_SESSION.market_tz))
-    q = quotes_for(spark, data_dir, wanted).drop("trade_date")
-    premium = con.asof_premium(matched, q).select("underlying", "ts", "premium")
-    return materialize(matched.join(premium, ["underlying", "ts"], "left"))
+    q = materialize(quotes_for(spark, data_dir, wanted))
+    premium = con.asof_premium(matched, q.drop("trade_date")).select("underlying", "ts", "premium")
+    return materialize(matched.join(premium, ["underlying", "ts"], "left")), q
+
+
+def priced_signals(spark: SparkSession, data_dir: str, signals: DataFrame | None = None) -> DataFrame:
+    """Every trade signal with its contract (or nulls) and premium (or null)."""
+    return priced_signals_and_quotes(spark, data_dir, signals)[0]
 
 
 def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +111,9 @@ def decisions_of(spark: SparkSession, data_dir: str, rows: DataFrame, exit_quote
 
 def ledger_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger decision (ENTER or the first SKIP gate), checkpointed."""
-    return decisions_of(spark, data_dir, subscribed_signal_rows(spark, data_dir))
+    priced, q = priced_signals_and_quotes(spark, data_dir)
+    rows = subscribed_signal_rows(spark, data_dir, priced)
+    return decisions_of(spark, data_dir, rows, q.where(F.col("ltp") > 0))
 
 
 def ledger_trades(spark: SparkSession, data_dir: str) -> DataFrame:

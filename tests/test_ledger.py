@@ -11,8 +11,6 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from candela.operators import entries as ent
 from candela.operators import ledger as led
