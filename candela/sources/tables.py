@@ -38,16 +38,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a private one only in local mode."""
     current = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not current:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session: the server's setting applies
+    if not current and sc is not None:
         current = sc.getCheckpointDir()
     if current:
         return current
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="candela-checkpoints-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+    if sc is not None:
+        sc.setCheckpointDir(current)
+        return sc.getCheckpointDir() or current
+    spark.conf.set("spark.checkpoint.dir", current)
+    return current
 
 
 def output_root(spark: SparkSession) -> str:
