@@ -8,7 +8,7 @@ materialized table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.market_time import at_or_after_square_off, in_entry_window, market_date
@@ -17,6 +17,7 @@ from candela.functions.trading import change_pct, exit_reason, position_size, re
 from candela.operators import contracts as con
 from candela.operators import entries as ent
 from candela.operators import ledger as led
+from candela.operators import ledger_reports as rep
 from candela.operators.asof import first_exit_trigger
 from candela.params import DEFAULT_ORDER, DEFAULT_RISK, DEFAULT_SESSION
 from candela.plans.market import session_bars, trade_signal_rows
@@ -349,91 +350,31 @@ def entry_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy("account_id", "trade_date", "event").agg(F.count(F.lit(1)).alias("events"))
 
 
-def _exit_order():
-    return Window.partitionBy("account_id", "trade_date").orderBy("exit_ts", "underlying")
-
-
-def running_pnl_of(trades: DataFrame) -> DataFrame:
-    closed = trades.where(F.col("exit_ts").isNotNull())
-    w = _exit_order().rowsBetween(Window.unboundedPreceding, 0)
-    return closed.select(
-        "account_id", "trade_date", "exit_ts", "underlying", "pnl", F.sum("pnl").over(w).alias("running_pnl")
-    )
-
-
 def running_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_pnl_of(ledger_trades(spark, data_dir))
+    return rep.running_pnl(ledger_trades(spark, data_dir))
 
 
 def loss_limit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each exit: whether the loss limit blocks entries, and whether it has been hit that day."""
-    run = running_pnl_of(ledger_trades(spark, data_dir))
-    risk = account_risk(spark, data_dir).select(
-        "account_id", (F.col("capital") * F.col("max_daily_loss_pct") / F.lit(100)).alias("_limit")
-    )
-    w = _exit_order().rowsBetween(Window.unboundedPreceding, 0)
-    flagged = run.join(risk, "account_id", "left").withColumn("blocked", F.col("running_pnl") <= -F.col("_limit"))
-    return flagged.select(
-        "account_id", "trade_date", "exit_ts", "underlying", "running_pnl", "blocked",
-        F.max("blocked").over(w).alias("halted"),
-    )
+    return rep.loss_limit_flags(ledger_trades(spark, data_dir), account_risk(spark, data_dir))
 
 
 def daily_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = ledger_trades(spark, data_dir)
-    return trades.groupBy("account_id", "trade_date", "underlying").agg(
-        F.count(F.lit(1)).alias("entries"), F.count("exit_ts").alias("closed")
-    )
+    return rep.daily_trade_counts(ledger_trades(spark, data_dir))
 
 
 def daily_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = ledger_trades(spark, data_dir)
-    return trades.groupBy("account_id", "trade_date").agg(
-        F.coalesce(F.sum(F.when(F.col("exit_ts").isNotNull(), F.col("pnl"))), F.lit(0.0)).alias("realized_pnl")
-    )
+    return rep.daily_realized_pnl(ledger_trades(spark, data_dir))
 
 
 def daily_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account-day: entries, open positions, realized P&L, lowest running P&L and limit breach."""
-    trades = ledger_trades(spark, data_dir)
-    run = running_pnl_of(trades).groupBy("account_id", "trade_date").agg(F.min("running_pnl").alias("min_running_pnl"))
-    day = trades.groupBy("account_id", "trade_date").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.count("exit_ts").alias("closed_trades"),
-        F.sum(F.when(F.col("exit_ts").isNull(), 1).otherwise(0)).cast("long").alias("open_trades"),
-        F.coalesce(F.sum(F.when(F.col("exit_ts").isNotNull(), F.col("pnl"))), F.lit(0.0)).alias("realized_pnl"),
-    )
-    risk = account_risk(spark, data_dir).select(
-        "account_id", (F.col("capital") * F.col("max_daily_loss_pct") / F.lit(100)).alias("loss_limit")
-    )
-    out = day.join(run, ["account_id", "trade_date"], "left").join(risk, "account_id", "left")
-    return out.select(
-        "account_id", "trade_date", "trades", "closed_trades", "open_trades", "realized_pnl", "min_running_pnl",
-        "loss_limit", (F.col("min_running_pnl") <= -F.col("loss_limit")).alias("limit_hit"),
-    )
+    return rep.daily_risk_report(ledger_trades(spark, data_dir), account_risk(spark, data_dir))
 
 
 def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account over the whole period: trades, wins, P&L and the worst drawdown of realized P&L."""
-    trades = ledger_trades(spark, data_dir)
-    closed = trades.where(F.col("exit_ts").isNotNull())
-    w = Window.partitionBy("account_id").orderBy("exit_ts", "underlying").rowsBetween(Window.unboundedPreceding, 0)
-    curve = closed.withColumn("_cum", F.sum("pnl").over(w)).withColumn(
-        "_peak", F.greatest(F.max("_cum").over(w), F.lit(0.0))
-    )
-    dd = curve.groupBy("account_id").agg(F.max(F.col("_peak") - F.col("_cum")).alias("_dd"))
-    totals = trades.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.count("exit_ts").alias("closed"),
-        F.sum(F.when(F.col("exit_ts").isNotNull() & (F.col("pnl") > 0), 1).otherwise(0)).cast("long").alias("wins"),
-        F.sum(F.when(F.col("exit_ts").isNotNull(), F.col("pnl"))).alias("_total"),
-    )
-    return totals.join(dd, "account_id", "left").select(
-        "account_id", "trades", "closed", "wins",
-        F.try_divide(F.col("wins").cast("double"), F.col("closed").cast("double")).alias("win_rate"),
-        F.coalesce("_total", F.lit(0.0)).alias("total_pnl"),
-        F.greatest(F.coalesce("_dd", F.lit(0.0)), F.lit(0.0)).alias("max_drawdown"),
-    )
+    return rep.account_performance(ledger_trades(spark, data_dir))
 
 
 def open_positions_eod(spark: SparkSession, data_dir: str) -> DataFrame:

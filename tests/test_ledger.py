@@ -172,3 +172,46 @@ def test_stream_ledger_matches_the_golden_day_across_batches_and_a_restart(spark
     intents = spark.read.parquet(f"{root}/order_intents")
     assert intents.count() == 2 * len(EXPECTED) + 1
     assert {r[0] for r in intents.select("transaction_type").distinct().collect()} == {"BUY", "SELL"}
+
+
+def _golden_trades(spark):
+    rows = [(a, d, u, s, 75, e, 60.0, x, None if x is None else (84.0 if p and p > 0 else 20.0), r, p)
+            for a, d, u, s, e, x, r, p in _expected_rows()]
+    return spark.createDataFrame(
+        rows,
+        "account_id string, trade_date date, underlying string, trading_symbol string, qty long, entry_ts timestamp, "
+        "entry_price double, exit_ts timestamp, exit_price double, reason string, pnl double",
+    )
+
+
+def _risk(spark):
+    return spark.createDataFrame([("ACC1", 100000.0, 3.0)], "account_id string, capital double, max_daily_loss_pct double")
+
+
+def test_running_pnl_and_loss_limit_flags_on_the_golden_day(spark):
+    from candela.operators import ledger_reports as rep
+
+    flags = sorted(rep.loss_limit_flags(_golden_trades(spark), _risk(spark)).collect(), key=lambda r: r["exit_ts"])
+    assert [r["running_pnl"] for r in flags] == [-3000.0, -1200.0, 600.0, -300.0, 1500.0]
+    assert [r["blocked"] for r in flags] == [True, False, False, False, False]
+    assert [r["halted"] for r in flags] == [True] * 5
+
+
+def test_daily_risk_report_and_account_performance_on_the_golden_day(spark):
+    from candela.operators import ledger_reports as rep
+
+    trades = _golden_trades(spark)
+    days = {r["trade_date"]: r for r in rep.daily_risk_report(trades, _risk(spark)).collect()}
+    first = days[DAY]
+    assert (first["trades"], first["closed_trades"], first["open_trades"]) == (5, 5, 0)
+    assert first["realized_pnl"] == 1500.0 and first["min_running_pnl"] == -3000.0
+    assert first["loss_limit"] == 3000.0 and first["limit_hit"] is True
+    second = days[NEXT_DAY]
+    assert (second["trades"], second["open_trades"], second["realized_pnl"]) == (1, 1, 0.0)
+    assert second["min_running_pnl"] is None and second["limit_hit"] is None
+    perf = rep.account_performance(trades).first()
+    assert (perf["trades"], perf["closed"], perf["wins"]) == (6, 5, 3)
+    assert perf["win_rate"] == 0.6 and perf["total_pnl"] == 1500.0
+    assert perf["max_drawdown"] == 3000.0
+    counts = {(r["trade_date"], r["underlying"]): (r["entries"], r["closed"]) for r in rep.daily_trade_counts(trades).collect()}
+    assert counts == {(DAY, "AAA"): (4, 4), (DAY, "BBB"): (1, 1), (NEXT_DAY, "AAA"): (1, 0)}
