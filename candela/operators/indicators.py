@@ -168,11 +168,14 @@ def with_recurrences(
     spans: tuple = (),
     chunk_bars: int = DEFAULT_CHUNK_BARS,
     overlap: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Add avg_gain, avg_loss, rsi, prev_rsi, macd_line, signal_line and ema_<span> columns.
 
     ``df`` needs ``key``, ``bar_number`` (1-based, per key) and ``close``;
-    all its other columns pass through unchanged.
+    all its other columns pass through unchanged. Chunks of one key stay in
+    the partition of the key's bar windows (no extra shuffle) unless
+    ``spread`` hashes them over tasks by (key, chunk).
     """
     if overlap is None:
         overlap = restart_overlap(params, spans)
@@ -188,6 +191,8 @@ def with_recurrences(
         .withColumn("_overlap", F.col("_chunk") != F.col("_own"))
         .drop("_own")
     )
+    if spread:
+        staged = staged.repartition(key, "_chunk")
     new_cols = KERNEL_COLUMNS + [f"ema_{s}" for s in spans]
     out_schema = T.StructType(
         [f for f in df.schema.fields] + [T.StructField(c, T.DoubleType()) for c in new_cols]
