@@ -16,10 +16,12 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.sources import schemas
 
 OUTPUT_DIR_CONF = "spark.candela.output.dir"
+FILES_PER_PARTITION_CONF = "spark.candela.write.filesPerPartition"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -103,7 +105,18 @@ def save_table(
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
-    """Write ``df`` as Parquet without reading it back (see ``write_table``)."""
+    """Write ``df`` as Parquet without reading it back (see ``write_table``).
+
+    Partitioned writes first cluster rows by the partition columns plus a
+    deterministic hash salt, so each partition gets a bounded number of
+    files (``spark.candela.write.filesPerPartition``, default 4; 0 turns
+    the clustering off) instead of one file per task, and a retried task
+    places its rows the same way.
+    """
+    spread = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "4")) if partition_by else 0
+    if spread > 0:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+        df = df.repartition(*[F.col(c) for c in partition_by], salt)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
