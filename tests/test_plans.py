@@ -41,3 +41,11 @@ def test_single_date_reprocess_prunes_the_tick_scan(spark, tiny):
 
 def test_recent_bars_plans_a_group_limit(spark, tiny):
     assert "WindowGroupLimit" in _plan(market.recent_bars(spark, tiny))
+
+
+def test_small_dimension_joins_become_broadcast_at_runtime(spark, tiny):
+    df = trading.select_atm_contract(spark, tiny)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "BroadcastHashJoin" in final
