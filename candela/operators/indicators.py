@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.params import DEFAULT_INDICATORS, RSI_ZERO_LOSS, IndicatorParams
+from candela.session import ship_package
 
 # Exact type for summing prices in moving-average frames (up to 999 bars).
 PRICE_DECIMAL = T.DecimalType(24, 8)
@@ -197,6 +198,7 @@ def with_recurrences(
     out_schema = T.StructType(
         [f for f in df.schema.fields] + [T.StructField(c, T.DoubleType()) for c in new_cols]
     )
+    ship_package(df.sparkSession)
     computed = staged.groupBy(key, "_chunk").applyInPandas(
         _recurrence_kernel(params, tuple(spans), RSI_ZERO_LOSS), schema=out_schema
     )

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.session import ship_package
+
 ENTER = "ENTER"
 EXIT = "EXIT"
 SKIP_OPEN = "SKIP_OPEN"
@@ -189,6 +191,7 @@ def replay_decisions(decision_rows: DataFrame) -> DataFrame:
             "account_id", "trade_date", "decision_us", F.col("rank").asc_nulls_last(), "underlying"
         )
     )
+    ship_package(decision_rows.sparkSession)
     return ordered.mapInPandas(_replay_partition, schema=DECISION_SCHEMA)
 
 

@@ -20,3 +20,39 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cande
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``candela`` importable by the session's Python workers, once per application.
+
+    Arrow kernels and state functions are pickled by reference to this
+    package, so executors must be able to import it. An installed package
+    is left alone; otherwise the package is zipped and added to the session.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import candela
+
+    pkg_dir = os.path.dirname(os.path.abspath(candela.__file__))
+    if "site-packages" in pkg_dir.split(os.sep):
+        return
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = str(id(spark))
+    if app in _SHIPPED:
+        return
+    folder = tempfile.mkdtemp(prefix="candela-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "candela"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="candela"
+    )
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(app)
