@@ -40,15 +40,23 @@ def usable_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quo.with_trade_date(quotes(spark, data_dir).where(F.col("ltp") > 0), DEFAULT_SESSION)
 
 
-def quotes_for(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+def quotes_for(
+    spark: SparkSession, data_dir: str, wanted: DataFrame, lateness_minutes: int | None = None
+) -> DataFrame:
     """Decoded quotes of the (trading_symbol, trade_date) pairs in ``wanted`` only.
 
     The landed responses are semi-joined to the wanted contract-days before
-    any JSON is parsed, so only quotes that can matter are decoded.
+    any JSON is parsed, so only quotes that can matter are decoded. With
+    ``lateness_minutes``, responses received later than that after their
+    quote time are ignored, as the streaming ledger ignores them.
     """
     raw = read_table(spark, data_dir, "quote_payloads").withColumn(
         "trade_date", market_date("ts", DEFAULT_SESSION.market_tz)
     )
+    if lateness_minutes is not None:
+        raw = raw.where(
+            F.unix_micros("recv_ts") - F.unix_micros("ts") <= F.lit(lateness_minutes * 60_000_000)
+        )
     pairs = wanted.select("trading_symbol", "trade_date").where(F.col("trading_symbol").isNotNull()).distinct()
     relevant = raw.join(pairs, ["trading_symbol", "trade_date"], "left_semi").drop("trade_date")
     return quo.with_trade_date(quo.decode_quotes(relevant), DEFAULT_SESSION)
@@ -65,7 +73,7 @@ def matched_signals(spark: SparkSession, data_dir: str, signals: DataFrame | Non
 
 
 def priced_signals_and_quotes(
-    spark: SparkSession, data_dir: str, signals: DataFrame | None = None
+    spark: SparkSession, data_dir: str, signals: DataFrame | None = None, lateness_minutes: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Trade signals with contract and premium, and the decoded quotes of their contract-days.
 
@@ -74,7 +82,7 @@ def priced_signals_and_quotes(
     """
     matched = materialize(matched_signals(spark, data_dir, signals))
     wanted = matched.withColumn("trade_date", market_date("decision_ts", DEFAULT_SESSION.market_tz))
-    q = materialize(quotes_for(spark, data_dir, wanted))
+    q = materialize(quotes_for(spark, data_dir, wanted, lateness_minutes))
     premium = con.asof_premium(matched, q.drop("trade_date")).select("underlying", "ts", "premium")
     return materialize(matched.join(premium, ["underlying", "ts"], "left")), q
 
@@ -110,9 +118,15 @@ def decisions_of(spark: SparkSession, data_dir: str, rows: DataFrame, exit_quote
     return decisions.checkpoint(eager=True)
 
 
-def ledger_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger decision (ENTER or the first SKIP gate), checkpointed."""
-    priced, q = priced_signals_and_quotes(spark, data_dir)
+def ledger_decisions(
+    spark: SparkSession, data_dir: str, signals: DataFrame | None = None, lateness_minutes: int | None = None
+) -> DataFrame:
+    """Every ledger decision (ENTER or the first SKIP gate), checkpointed.
+
+    ``signals`` defaults to the trade signals of the full-history chart
+    frame; ``lateness_minutes`` drops late quote responses (see ``quotes_for``).
+    """
+    priced, q = priced_signals_and_quotes(spark, data_dir, signals, lateness_minutes)
     rows = subscribed_signal_rows(spark, data_dir, priced)
     return decisions_of(spark, data_dir, rows, q.where(F.col("ltp") > 0))
 
