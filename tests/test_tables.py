@@ -66,3 +66,20 @@ def test_order_intents_pair_with_trades(spark, sf001):
     assert {tuple(r) for r in intents.select("validity", "exchange", "segment", "product", "order_type").distinct().collect()} == {
         ("DAY", "NSE", "FNO", "MIS", "MARKET")
     }
+
+
+def test_reprocess_rewrites_bar_and_signal_partitions_like_a_full_run(spark, sf001):
+    day = "2026-03-11"
+    cols_bars = ["underlying", "ts", "open", "high", "low", "close", "volume", "tick_count"]
+    full_bars = _rows(market.bars_from_ticks(spark, sf001).where(F.col("ts") >= F.lit("2026-03-10 18:30:00"))
+                      .where(F.col("ts") < F.lit("2026-03-11 18:30:00")).select(*cols_bars))
+    full_signals = _rows(market.trade_signals(spark, sf001).where(F.col("ts") >= F.lit("2026-03-10 18:30:00"))
+                         .where(F.col("ts") < F.lit("2026-03-11 18:30:00")))
+    other_bars = _rows(spark.read.parquet(output_path(spark, sf001, "bars")).where(F.col("trade_date") != F.lit(day)))
+    backtest.reprocess_trade_date(spark, sf001, day)
+    bars = spark.read.parquet(output_path(spark, sf001, "bars"))
+    assert _rows(bars.where(F.col("trade_date") == F.lit(day)).select(*cols_bars)) == full_bars
+    assert _rows(bars.where(F.col("trade_date") != F.lit(day))) == other_bars
+    signals = spark.read.parquet(output_path(spark, sf001, "trade_signals"))
+    cols = ["underlying", "ts", "decision_ts", "signal", "spot"]
+    assert _rows(signals.where(F.col("trade_date") == F.lit(day)).select(*cols)) == full_signals
