@@ -138,13 +138,25 @@ def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_contracts_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quote counts and an estimate of distinct quoted contracts per underlying and market date."""
+    """Quote counts and distinct quoted contracts per underlying and market date.
+
+    Quotes are first folded to one row per (underlying, date, contract) with
+    their count, a hash aggregate whose output is bounded by contracts x
+    days however many quotes there are; the per-day contract count is then
+    exact. (A HyperLogLog sketch cannot keep a 2% bound on days with only a
+    few dozen contracts, where one register collision is already 3%.)
+    """
     q = quo.with_trade_date(quo.decode_quotes(read_table(spark, data_dir, "quote_payloads")), DEFAULT_SESSION)
     dim = ins.load_instruments(read_table(spark, data_dir, "instruments"))
     owner = dim.groupBy("trading_symbol").agg(F.min_by("underlying_symbol", "exchange_token").alias("underlying"))
-    return q.join(owner, "trading_symbol", "left").groupBy("underlying", "trade_date").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.approx_count_distinct("trading_symbol", 0.01).alias("contracts"),
+    per_contract = (
+        q.join(owner, "trading_symbol", "left")
+        .groupBy("underlying", "trade_date", "trading_symbol")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_contract.groupBy("underlying", "trade_date").agg(
+        F.sum("_n").cast("long").alias("quotes"),
+        F.count("trading_symbol").alias("contracts"),
     )
 
 
