@@ -57,3 +57,23 @@ def test_distinct_contract_estimates_within_two_percent(spark, odd):
         assert row["quotes"] == len(group)
         exact = group["trading_symbol"].nunique()
         assert abs(row["contracts"] - exact) <= 0.02 * exact, (key, row["contracts"], exact)
+
+
+def test_latest_snapshot_matches_a_direct_computation(spark, sf001):
+    from candela.plans import market
+    from candela.plans import sql as reference_sql
+
+    bars = duckdb_result(reference_sql.load("bars_from_ticks"), sf001).sort_values(["underlying", "ts"])
+    frame = {(r["underlying"], r["bar_number"]): r["signal"]
+             for r in market.warmup_guard(spark, sf001).withColumnRenamed("raw_signal", "signal").collect()}
+    got = {r["underlying"]: r for r in feeds.latest_snapshot(spark, sf001).collect()}
+    assert set(got) == set(bars["underlying"])
+    for underlying, group in bars.groupby("underlying"):
+        closes = group["close"].to_numpy()
+        row = got[underlying]
+        assert row["last_price"] == closes[-1]
+        if len(closes) > 1:
+            assert abs(row["change"] - (closes[-1] - closes[-2])) < 1e-9
+            assert abs(row["change_pct"] - (closes[-1] - closes[-2]) / closes[-2] * 100) < 1e-9
+        expected = frame[(underlying, len(closes))] if len(closes) >= 31 else "NONE"
+        assert row["signal"] == expected
