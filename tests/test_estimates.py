@@ -77,3 +77,18 @@ def test_latest_snapshot_matches_a_direct_computation(spark, sf001):
             assert abs(row["change_pct"] - (closes[-1] - closes[-2]) / closes[-2] * 100) < 1e-9
         expected = frame[(underlying, len(closes))] if len(closes) >= 31 else "NONE"
         assert row["signal"] == expected
+
+
+def test_daily_signal_summary_counts_the_guard_frame(spark, sf001):
+    from candela.plans import market
+
+    guard = market.warmup_guard(spark, sf001).toPandas()
+    guard["trade_date"] = (guard["ts"] + np.timedelta64(330, "m")).dt.date
+    got = {(r["underlying"], r["trade_date"]): r for r in market.signal_daily_summary(spark, sf001).collect()}
+    assert len(got) == guard.groupby(["underlying", "trade_date"]).ngroups
+    for (underlying, day), g in guard.groupby(["underlying", "trade_date"]):
+        row = got[(underlying, day)]
+        assert row["bars"] == len(g)
+        assert row["raw_ce"] == (g.raw_signal == "BUY_CE").sum() and row["raw_pe"] == (g.raw_signal == "BUY_PE").sum()
+        assert row["guarded_ce"] == (g.guarded_signal == "BUY_CE").sum()
+        assert row["guarded_pe"] == (g.guarded_signal == "BUY_PE").sum()
