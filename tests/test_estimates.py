@@ -92,3 +92,17 @@ def test_daily_signal_summary_counts_the_guard_frame(spark, sf001):
         assert row["raw_ce"] == (g.raw_signal == "BUY_CE").sum() and row["raw_pe"] == (g.raw_signal == "BUY_PE").sum()
         assert row["guarded_ce"] == (g.guarded_signal == "BUY_CE").sum()
         assert row["guarded_pe"] == (g.guarded_signal == "BUY_PE").sum()
+
+
+def test_recent_bars_are_the_latest_fifty_with_full_history_indicators(spark, sf001):
+    from candela.plans import market
+
+    frame = market.indicator_frame(spark, sf001).toPandas()
+    recent = market.recent_bars(spark, sf001).toPandas()
+    for underlying, g in frame.groupby("underlying"):
+        last = g.sort_values("ts", ascending=False).head(50).reset_index(drop=True)
+        mine = recent[recent.underlying == underlying].sort_values("recency").reset_index(drop=True)
+        assert list(mine["recency"]) == list(range(1, len(last) + 1))
+        assert list(mine["ts"]) == list(last["ts"])
+        assert np.allclose(mine["rsi"].astype(float), last["rsi"].astype(float), equal_nan=True)
+        assert np.allclose(mine["ma_slow"].astype(float), last["ma_slow"].astype(float), equal_nan=True)
