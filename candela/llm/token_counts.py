@@ -33,7 +33,6 @@ class PrefixCounter:
         self._vocab = set(self._tokenizer.get_vocab(with_added_tokens=False))
         self._longest = max(map(len, self._vocab))
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._simple = re.compile(" ?[A-Za-z]+").fullmatch  # one stretch, a space written as the byte alphabet has it
         self._heads: dict[str | None, tuple[int, int]] = {}
         self._blank = re.compile(f"[{tk.WHITE_SPACE}]*")
         special = tk.special_strings(definition)
@@ -73,11 +72,9 @@ class PrefixCounter:
 
     def _plain(self, text: str) -> list[int]:
         """Counts at every character prefix of a text without special strings."""
-        if self._simple(text):
-            return self._merge_unit(text.replace(" ", "\u0120"))
         by_byte: list[int] = []
         total = 0
-        for unit, _ in self._split(text):
+        for unit in tk.merge_units(text) or [unit for unit, _ in self._split(text)]:
             counts = self._merge_unit(unit)
             if unit in ("'re", "'ve", "'ll"):
                 counts[1] = 2  # cut after its first letter, a contraction is an apostrophe and a letter

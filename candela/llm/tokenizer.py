@@ -49,8 +49,33 @@ def special_strings(definition: str) -> list[str]:
     return [t["content"] for t in json.loads(definition).get("added_tokens") or []]
 
 
+def byte_alphabet() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+_BYTES = byte_alphabet()
+#: Most pieces: Latin letters with at most one space before and plain punctuation behind.
+_PLAIN = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,:;!?|*$%&#()]*)").fullmatch
+
+
+def merge_units(piece: str) -> list[str] | None:
+    """The stretches of a plain piece that the tokenizer merges within, in its byte alphabet; None for others."""
+    found = _PLAIN(piece)
+    return found and [u.encode().decode("latin-1").translate(_BYTES) for u in found.groups() if u]
+
+
 def encode_pieces(tokenizer, pieces: Sequence[str]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch(list(pieces), add_special_tokens=False)]
+    """The ids of each piece. Plain pieces go straight to the tokenizer's merges, which saves splitting them again."""
+    merge = tokenizer.model.tokenize
+    units = [merge_units(p) for p in pieces]
+    rest = iter(tokenizer.encode_batch_fast([p for p, u in zip(pieces, units) if u is None], add_special_tokens=False))
+    return [next(rest).ids if u is None else [t.id for unit in u for t in merge(unit)] for u in units]
 
 
 class PieceTable:

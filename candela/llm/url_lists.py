@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.llm.text import stored
+
 #: The end of an entry that nothing has ended yet.
 ALWAYS = "9999-12-31"
 
@@ -59,7 +61,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = captures.withColumn("host", host_of(F.col("url")))
     hosts = captures.where("host IS NOT NULL").select("host").distinct()
-    states = host_states(hosts, listed_intervals(entries)).withColumnRenamed("host", "listed_host")
+    states = stored(host_states(hosts, listed_intervals(entries)), "host-states").withColumnRenamed("host", "listed_host")
     active = (
         (F.col("host") == F.col("listed_host")) & (F.col("fetched_at") >= F.col("since")) & (F.col("fetched_at") < F.col("until"))
     )

@@ -145,13 +145,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     found = with_successor(candidates(spark, path))
     whole = F.octet_length("raw") >= F.col("head_bytes") + F.col("length")
     links = materialize(found.select("file", "offset", "successor", F.coalesce(whole, F.lit(False)).alias("whole")))
-    true = chained(links.select("file", "offset", "successor")).withColumn("true", F.lit(True)).drop("successor")
+    real = chained(links.select("file", "offset", "successor")).withColumn("reached", F.lit(True)).drop("successor")
     in_file = Window.partitionBy("file").orderBy("offset")
-    owned = links.join(true, ["file", "offset"], "left").withColumn(
-        "owner", F.last(F.when(F.col("true"), F.col("offset")), ignorenulls=True).over(in_file)
+    owned = links.join(real, ["file", "offset"], "left").withColumn(
+        "owner", F.last(F.when(F.col("reached"), F.col("offset")), ignorenulls=True).over(in_file)
     )
     # False candidates, and records that one of them cut short: few, unless the archive is full of archives.
-    pieces = materialize(owned.where("true IS NULL OR NOT whole").select("file", "offset", "owner"))
+    pieces = materialize(owned.where("reached IS NULL OR NOT whole").select("file", "offset", "owner"))
     intact = found.join(pieces, ["file", "offset"], "left_anti").select("file", "offset", "raw")
     parts = F.array_sort(F.collect_list(F.struct("offset", F.hex("raw").alias("raw"))))
     joined = found.join(pieces, ["file", "offset"]).groupBy("file", "owner").agg(parts.alias("parts"))

@@ -26,21 +26,11 @@ COMMON_WORDS = 300_000
 COMMON_CHARS = 64
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class IdPieces:
     """The bytes of every token id, laid end to end for lookups of whole id arrays."""
 
     def __init__(self, definition: str):
-        alphabet = byte_alphabet()
+        alphabet = {c: b for b, c in tk.byte_alphabet().items()}
         special = {t["id"]: t["content"].encode() for t in json.loads(definition).get("added_tokens") or []}
         vocab = {i: bytes(map(alphabet.get, t)) for t, i in tk.load(definition).get_vocab(False).items()} | special
         pieces = [vocab.get(i, b"") for i in range(max(vocab) + 1)]
@@ -55,6 +45,10 @@ class IdPieces:
         return self._bytes[take].tobytes()
 
 
+def _numbers(ids: pa.ListScalar) -> np.ndarray:
+    return ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
+
+
 _PIECES: dict[int, IdPieces] = {}
 
 
@@ -69,7 +63,7 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
             _PIECES[key] = IdPieces(definition.value)
         for rows in batches:
             yield pa.array(
-                [_PIECES[key].join(np.array(r.as_py() or [], np.int64)).decode("utf-8", "replace") for r in rows],
+                [_PIECES[key].join(_numbers(r)).decode("utf-8", "replace") for r in rows],
                 pa.string(),
             )
 
@@ -133,7 +127,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_
                     for i, place in enumerate(at.as_py()):
                         parts[place] = flat[ends[i] : ends[i + 1]].tobytes()
                 rows.append(np.frombuffer(b"".join(parts), np.int32))
-            yield pa.array(rows, pa.list_(pa.int32()))
+            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32)))
 
     rare = _occurrences(docs).join(F.broadcast(common.select("word")), "word", "left_anti")
     joined = rare.join(table.select("word", "ids"), "word")
@@ -147,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_
 @F.arrow_udf(T.BinaryType())
 def id_bytes(ids: pa.Array) -> pa.Array:
     """Ids as little-endian unsigned 32-bit integers."""
-    return pa.array([r.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for r in ids], pa.binary())
+    return pa.array([_numbers(r).astype("<u4").tobytes() for r in ids], pa.binary())
 
 
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

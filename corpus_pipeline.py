@@ -16,17 +16,22 @@ from candela.llm.text import corpus_table, stored
 MIN_LANGUAGE_SCORE = 0.4
 
 
+def _beside(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns and all of ``docs`` as one column ``row``, so that no name can clash with a stage's own."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus labels; texts without a letter go."""
     corpus_table(spark, data_dir, "documents")
-    found = language.predict_languages(docs).where(F.col("language.lang_pred") != language.UNDETERMINED)
-    return found.where(F.col("language.score") >= MIN_LANGUAGE_SCORE).select(*docs.columns)
+    found = language.predict_languages(_beside(docs, "doc_id", "text", "lang")).where(F.col("language.lang_pred") != language.UNDETERMINED)
+    return found.where(F.col("language.score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the count rules and read like the trusted ones."""
-    judged = quality.judge(docs, corpus_table(spark, data_dir, "labels"))
-    return judged.where("kept").select(*docs.columns)
+    judged = quality.judge(_beside(docs, "doc_id", "text"), corpus_table(spark, data_dir, "labels"))
+    return judged.where("kept").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +42,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage from the benchmark."""
-    found = decontamination.leaked_items(docs, corpus_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = decontamination.leaked_items(_beside(docs, "text"), corpus_table(spark, data_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
