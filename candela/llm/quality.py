@@ -19,7 +19,7 @@ BUCKETS = 10_000
 #: Trusted documents used for the target, drawn by a hash of their id.
 TRUSTED_DOCUMENTS = 20_000
 #: Mean log-likelihood ratio per n-gram below which a document is unlike the target.
-THRESHOLD = -0.25
+THRESHOLD = -0.1
 MIN_WORDS = 50
 
 
@@ -95,11 +95,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     each = flagged.select("trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
     counts = each.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     found = {r.bucket: (r.raw, r.target) for r in counts.collect()}  # BUCKETS rows at most
-    raw, target = (sum(c[i] for c in found.values()) + BUCKETS for i in (0, 1))
-    if target == BUCKETS:
+    raw, target = (sum(c[i] for c in found.values()) for i in (0, 1))
+    if not target:
         return [0.0] * BUCKETS  # nothing is trusted, so nothing can be unlike it
     pairs = (found.get(b, (0, 0)) for b in range(1, BUCKETS + 1))
-    return [round(math.log((t + 1) / target) - math.log((r + 1) / raw), 3) for r, t in pairs]
+    # One n-gram beside the expected and the found number keeps rare buckets near 0.
+    return [round(math.log((t + 1) / (r * target / raw + 1)), 3) for r, t in pairs]
 
 
 def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
