@@ -329,12 +329,12 @@ ORDER_COLUMNS = [
 def order_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order intents of the ledger, written (never sent) into the intents table by trade_date.
 
-    The dates of this run replace their partitions, so a re-run does not
-    duplicate intents and other dates stay as they are.
+    The run covers every date of the dataset and replaces the table, so a
+    re-run neither duplicates intents nor keeps those of trades that are gone.
     """
     intents = order_intents_of(ledger_trades(spark, data_dir))
     path = output_path(spark, data_dir, "order_intents")
-    return write_table(intents, path, ["trade_date"], mode="overwrite", dynamic=True).select(*ORDER_COLUMNS)
+    return write_table(intents, path, ["trade_date"]).select(*ORDER_COLUMNS)
 
 
 def decision_log_of(decisions: DataFrame) -> DataFrame:

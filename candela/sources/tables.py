@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from candela.sources import schemas
 
 OUTPUT_DIR_CONF = "spark.candela.output.dir"
-FILES_PER_PARTITION_CONF = "spark.candela.write.filesPerPartition"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -107,16 +106,11 @@ def save_table(
 ) -> None:
     """Write ``df`` as Parquet without reading it back (see ``write_table``).
 
-    Partitioned writes first cluster rows by the partition columns plus a
-    deterministic hash salt, so each partition gets a bounded number of
-    files (``spark.candela.write.filesPerPartition``, default 4; 0 turns
-    the clustering off) instead of one file per task, and a retried task
-    places its rows the same way.
+    Rows are first brought together by the partition columns. Adaptive execution sizes the tasks, so a small
+    partition gets one file and a large one as many as its size needs.
     """
-    spread = int(df.sparkSession.conf.get(FILES_PER_PARTITION_CONF, "4")) if partition_by else 0
-    if spread > 0:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -125,6 +119,11 @@ def save_table(
     writer.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one partition of the table at ``path`` by ``df``, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_output(
     spark: SparkSession,
     data_dir: str,
