@@ -131,7 +131,7 @@ def _signal_frame(items) -> pd.DataFrame:
     for decision, u, spot in items:
         rows.append({"underlying": u, "ts": pd.Timestamp(decision - dt.timedelta(minutes=5), tz="UTC"), "close": spot,
                      "rsi": None, "macd_line": None, "signal_line": None, "macd_hist": None, "ma_fast": None,
-                     "ma_slow": None, "signal": "BUY_CE", "guarded_signal": "BUY_CE"})
+                     "ma_slow": None, "signal": "BUY_CE", "guarded_signal": "BUY_CE", "revision": 1})
     return pd.DataFrame(rows)
 
 
