@@ -28,6 +28,11 @@ def price_defect(price: Column) -> Column:
     )
 
 
+def copy_order() -> Column:
+    """What the best copy of a seq has least of: arrival time, then price, a missing one last."""
+    return F.struct(F.col("recv_ts"), F.col("price").isNull().alias("price_missing"), F.col("price"))
+
+
 def first_copy_per_seq(ticks: DataFrame) -> DataFrame:
     """One row per seq: its copy with the earliest recv_ts, then the smallest price.
 
@@ -35,13 +40,8 @@ def first_copy_per_seq(ticks: DataFrame) -> DataFrame:
     one hash shuffle on ``seq``, which spreads evenly however skewed the
     symbols are.
     """
-    key = F.struct(
-        F.col("recv_ts"),
-        F.col("price").isNull().alias("price_missing"),
-        F.col("price"),
-    )
     row = F.struct(*[F.col(c) for c in TICK_COLUMNS])
-    return ticks.groupBy("seq").agg(F.min_by(row, key).alias("t")).select(
+    return ticks.groupBy("seq").agg(F.min_by(row, copy_order()).alias("t")).select(
         *[F.col(f"t.{c}").alias(c) for c in TICK_COLUMNS]
     )
 
