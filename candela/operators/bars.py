@@ -8,7 +8,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.market_time import bar_start, in_session, market_date
@@ -23,27 +23,28 @@ def session_ticks(clean: DataFrame, session: SessionParams = DEFAULT_SESSION) ->
     return clean.where(in_session("ts", session))
 
 
-def resample_ohlcv(ticks: DataFrame, session: SessionParams = DEFAULT_SESSION) -> DataFrame:
-    """Aggregate ticks into bars of ``session.bar_minutes`` aligned to the session open.
+def ohlcv(counted: Column | None = None) -> list[Column]:
+    """The aggregates of a bar over its ticks, or over those for which ``counted`` holds.
 
     open and close are the prices of the first and last tick by (ts, seq);
     volume sums sizes with null counting 0.
     """
-    order = F.struct(F.col("ts"), F.col("seq"))
-    return (
-        ticks.withColumn("bar_ts", bar_start("ts", session))
-        .groupBy("underlying", "bar_ts")
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum(F.coalesce(F.col("size"), F.lit(0))).cast("long").alias("volume"),
-            F.count(F.lit(1)).alias("tick_count"),
-        )
-        .withColumnRenamed("bar_ts", "ts")
-        .select(*TICK_BAR_COLUMNS)
-    )
+    of = lambda value: value if counted is None else F.when(counted, value)
+    order = of(F.struct(F.col("ts"), F.col("seq")))
+    return [
+        F.min_by("price", order).alias("open"),
+        F.max(of(F.col("price"))).alias("high"),
+        F.min(of(F.col("price"))).alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum(of(F.coalesce(F.col("size"), F.lit(0)))).cast("long").alias("volume"),
+        F.count(of(F.lit(1))).alias("tick_count"),
+    ]
+
+
+def resample_ohlcv(ticks: DataFrame, session: SessionParams = DEFAULT_SESSION) -> DataFrame:
+    """Aggregate ticks into bars of ``session.bar_minutes`` aligned to the session open."""
+    bars = ticks.withColumn("bar_ts", bar_start("ts", session)).groupBy("underlying", "bar_ts").agg(*ohlcv())
+    return bars.withColumnRenamed("bar_ts", "ts").select(*TICK_BAR_COLUMNS)
 
 
 def bars_from_ticks(clean: DataFrame, session: SessionParams = DEFAULT_SESSION) -> DataFrame:

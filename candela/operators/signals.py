@@ -113,6 +113,48 @@ def lookback_signal_frame(
     )
 
 
+def history_signal_frame(
+    bars: DataFrame,
+    days: int,
+    params: IndicatorParams = DEFAULT_INDICATORS,
+    session: SessionParams = DEFAULT_SESSION,
+) -> DataFrame:
+    """Signal frame in which each bar knows only the latest ``days`` dates with bars, its own included.
+
+    A date's history is a series of its own, so a bar is in at most ``days`` series and reported from one.
+    """
+    dated = bars.withColumn("trade_date", market_date("ts", session.market_tz))
+    nth = F.dense_rank().over(Window.partitionBy("underlying").orderBy("trade_date"))
+    dated = dated.withColumn("nth_date", nth)
+    shown = dated.withColumn("shown", F.explode(F.sequence("nth_date", F.col("nth_date") + days - 1)))
+    series = shown.withColumn("series", F.concat_ws("|", "underlying", "shown"))
+    return signal_frame(series, params, key="series").where("shown = nth_date").drop("series", "shown", "nth_date")
+
+
+def forward_returns(frame: DataFrame, horizons: tuple[int, ...] = (15, 30, 60)) -> DataFrame:
+    """How closes move in the minutes after each kind of guarded signal; ``NONE`` is the baseline.
+
+    A bar counts towards a horizon if the same underlying has a bar exactly that many minutes later.
+    """
+    series = Window.partitionBy("underlying").orderBy(F.unix_seconds("ts"))
+
+    def after(minutes):
+        later = F.max("close").over(series.rangeBetween(minutes * 60, minutes * 60))
+        return F.struct(F.lit(minutes).cast("long").alias("horizon_minutes"), ((later - F.col("close")) / F.col("close") * 100).alias("move"))
+
+    moves = frame.select("guarded_signal", F.array(*map(after, horizons)).alias("moves"))
+    return (
+        moves.select(F.col("guarded_signal").alias("signal"), F.inline("moves"))
+        .groupBy("signal", "horizon_minutes")
+        .agg(
+            F.count("*").alias("bars"),
+            F.count("move").alias("measured"),
+            F.avg("move").alias("mean_return_pct"),
+            F.avg((F.col("move") > 0).cast("int")).alias("up_share"),
+        )
+    )
+
+
 def daily_signal_counts(frame: DataFrame, session: SessionParams = DEFAULT_SESSION) -> DataFrame:
     """Raw and guarded call / put signals per underlying and market date."""
     def n(col, value):

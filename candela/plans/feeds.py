@@ -28,7 +28,7 @@ from candela.sources import instruments as ins
 from candela.sources import quotes as quo
 from candela.sources import ticks as tick_src
 from candela.sources import vendor as ven
-from candela.sources.tables import checkpoint_dir, materialize, output_path, read_table, write_output, write_table
+from candela.sources.tables import checkpoint_dir, materialize, output_path, read_table, save_table, write_output, write_table
 
 # ---- broker candles ---------------------------------------------------------
 
@@ -60,7 +60,9 @@ def merge_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = cdl.merge_candle_history(decoded_candles(spark, data_dir))
     try:
         existing = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         fresh = cdl.merge_candle_history(fresh.unionByName(existing.select(*fresh.columns)))
@@ -113,6 +115,16 @@ def vendor_chart_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chart_history_frame(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """Every vendor bar as the chart page showed it while it was the latest: indicators over ``days`` dates only."""
+    frame = sig.history_signal_frame(vendor_bars(spark, data_dir), days, DEFAULT_INDICATORS, DEFAULT_SESSION)
+    return frame.select(
+        "underlying", "trade_date", *bar_ops.BAR_COLUMNS[1:], F.col("bar_number").alias("history_bars"), "rsi", "macd_line",
+        "signal_line", "macd_hist", "ma_fast", "ma_slow", "signal", "signal_bull", "signal_bear",
+        F.col("guarded_signal").alias("headline_signal"),
+    )
+
+
 def vendor_broker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rep.reconcile_closes(vendor_bars(spark, data_dir), candle_history(spark, data_dir), "vendor_close", "broker_close")
     return out.select("underlying", "ts", "vendor_close", "broker_close", "diff_pct")
@@ -220,55 +232,43 @@ def late_tick_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Streamed bars are built from on-time ticks, repaired bars from all clean
     ticks. The repaired version of every changed bar replaces the streamed
-    one in the ``bars`` table (only the affected dates are rewritten).
+    one in the ``bars`` table, where only the affected dates are rewritten;
+    a table that does not exist yet gets all bars.
     """
-    lateness = DEFAULT_SESSION.lateness_minutes
-    clean = bar_ops.session_ticks(clean_ticks(spark, data_dir), DEFAULT_SESSION)
-    late = ~tick_src.on_time(F.col("recv_ts"), F.col("ts"), lateness)
-    streamed = bar_ops.resample_ohlcv(clean.where(~late), DEFAULT_SESSION)
-    repaired = bar_ops.resample_ohlcv(clean, DEFAULT_SESSION)
-    late_counts = (
-        clean.where(late)
-        .withColumn("ts", bar_ops.bar_start("ts", DEFAULT_SESSION))
-        .groupBy("underlying", "ts")
-        .agg(F.count(F.lit(1)).alias("late_ticks"))
-    )
-    fields = ["open", "high", "low", "close", "volume", "tick_count"]
-    s = streamed.select("underlying", "ts", *[F.col(c).alias(f"s_{c}") for c in fields])
-    r = repaired.select("underlying", "ts", *[F.col(c).alias(f"r_{c}") for c in fields])
-    pair = s.join(r, ["underlying", "ts"], "full_outer")
-    changed = None
-    for c in fields:
-        diff = ~F.col(f"s_{c}").eqNullSafe(F.col(f"r_{c}"))
-        changed = diff if changed is None else (changed | diff)
-    diffs = pair.where(changed).join(late_counts, ["underlying", "ts"], "left")
-    checkpoint_dir(spark)
-    diffs = diffs.checkpoint(eager=True)
-    upsert = bar_ops.with_trade_date(
-        diffs.where(F.col("r_close").isNotNull()).select("underlying", "ts", *[F.col(f"r_{c}").alias(c) for c in fields]),
-        "ts",
-        DEFAULT_SESSION,
-    )
-    path = output_path(spark, data_dir, "bars")
-    try:
-        existing = spark.read.parquet(path).select(*bar_ops.TICK_BAR_COLUMNS, "trade_date")
-    except AnalysisException:
-        existing = bar_ops.with_trade_date(streamed, "ts", DEFAULT_SESSION)
-    dates = upsert.select("trade_date").distinct()
-    kept = existing.join(dates, "trade_date", "left_semi").join(
-        upsert.select("underlying", "ts"), ["underlying", "ts"], "left_anti"
+    ticks = bar_ops.session_ticks(clean_ticks(spark, data_dir), DEFAULT_SESSION)
+    late = ~tick_src.on_time(F.col("recv_ts"), F.col("ts"), DEFAULT_SESSION.lateness_minutes)
+    both = ticks.groupBy("underlying", bar_ops.bar_start("ts", DEFAULT_SESSION).alias("bar_ts")).agg(
+        F.struct(*bar_ops.ohlcv(~late)).alias("streamed"),
+        F.struct(*bar_ops.ohlcv()).alias("repaired"),
+        F.count_if(late).alias("late_ticks"),
     )
-    replaced = kept.unionByName(upsert.select(*kept.columns)).checkpoint(eager=True)
-    write_table(replaced, path, ["trade_date"], dynamic=True)
-    return diffs.select(
+    both = materialize(both.withColumnRenamed("bar_ts", "ts"))
+    changed = both.where(F.col("streamed") != F.col("repaired"))
+    _upsert_bars(changed, both, output_path(spark, data_dir, "bars"))
+    return changed.select(
         "underlying",
         "ts",
-        F.col("s_close").alias("streamed_close"),
-        F.col("r_close").alias("repaired_close"),
-        F.coalesce("late_ticks", F.lit(0)).cast("long").alias("late_ticks"),
+        F.col("streamed.close").alias("streamed_close"),
+        F.col("repaired.close").alias("repaired_close"),
+        "late_ticks",
     )
 
 
+def _upsert_bars(changed: DataFrame, every: DataFrame, path: str) -> None:
+    """Put the repaired bars of ``changed`` into the table at ``path``, or those of ``every`` if there is none."""
+    fresh, first = (bar_ops.with_trade_date(bars.select("underlying", "ts", "repaired.*")) for bars in (changed, every))
+    try:
+        existing = every.sparkSession.read.parquet(path).select(*fresh.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        save_table(first, path, ["trade_date"])
+        return
+    touched = existing.join(fresh.select("trade_date").distinct(), "trade_date", "left_semi")
+    kept = touched.join(fresh, ["underlying", "ts"], "left_anti").select(*fresh.columns)
+    save_table(materialize(kept.unionByName(fresh)), path, ["trade_date"], dynamic=True)
+
+
 # ---- headline ---------------------------------------------------------------
 
 

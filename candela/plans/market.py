@@ -209,7 +209,7 @@ def lookback_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where the full-history guarded signal and the 360-minute loop signal differ."""
-    bars = session_bars(spark, data_dir)
+    bars = materialize(session_bars(spark, data_dir))
     chart = sig.signal_frame(bars, DEFAULT_INDICATORS).select("underlying", "ts", F.col("guarded_signal").alias("chart_signal"))
     loop = sig.lookback_signal_frame(bars, DEFAULT_INDICATORS, DEFAULT_SESSION).select(
         "underlying", "ts", F.col("signal").alias("loop_signal")
@@ -221,5 +221,10 @@ def signal_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.daily_signal_counts(chart_frame(spark, data_dir), DEFAULT_SESSION)
 
 
+def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean move and share of rises 15, 30 and 60 minutes after each kind of signal."""
+    return sig.forward_returns(chart_frame(spark, data_dir))
+
+
 def bar_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_bar_change(session_bars(spark, data_dir)).select("underlying", "ts", "close", "change", "change_pct")
