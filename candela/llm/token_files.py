@@ -25,17 +25,6 @@ from candela.sources.tables import output_path
 
 END_ID = 0
 
-_TABLES: dict[int, tk.PieceTable] = {}
-
-
-def _ids_table(definition: str) -> tk.PieceTable:
-    key = hash(definition)
-    if key not in _TABLES:
-        tokenizer = tk.load(definition)
-        _TABLES[key] = tk.PieceTable(lambda pieces: tk.encode_pieces(tokenizer, pieces))
-    return _TABLES[key]
-
-
 def _pack(rows: list[np.ndarray]) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """Ids per row, each row's packed words, and the word at which each of its blocks begins."""
     sizes = np.array([len(r) for r in rows])
@@ -67,12 +56,12 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _ids_table(definition.value)
+        encode = tk.encoder(definition.value)
         start = 0
         for batch in batches:
             begin, held, rows = 0, 0, []
             for i, text in enumerate(batch.column("text")):
-                rows.append(np.append(table.lay_out(text.as_py() or "")[0], np.int32(END_ID)))
+                rows.append(np.append(encode(text.as_py() or ""), np.int32(END_ID)))
                 held += len(rows[-1])
                 if held > 2_000_000 or i + 1 == batch.num_rows:  # keeps the working arrays small
                     sizes, words, block_starts = _pack(rows)

@@ -1,4 +1,4 @@
-"""Byte-level BPE over whole texts, with the work for each distinct word done once per worker.
+"""Byte-level BPE over whole texts, and a table that does the work for each distinct word once per worker.
 
 A byte-level tokenizer never merges across the start of a white-space run, so a text's ids are
 the ids of its *pieces* (leading white space and the word behind it) laid end to end.
@@ -20,6 +20,7 @@ PIECE = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _LOADED: dict[int, object] = {}
+_ENCODERS: dict[int, Callable[[str], np.ndarray]] = {}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -70,12 +71,54 @@ def merge_units(piece: str) -> list[str] | None:
     return found and [u.encode().decode("latin-1").translate(_BYTES) for u in found.groups() if u]
 
 
-def encode_pieces(tokenizer, pieces: Sequence[str]) -> list[list[int]]:
-    """The ids of each piece. Plain pieces go straight to the tokenizer's merges, which saves splitting them again."""
-    merge = tokenizer.model.tokenize
-    units = [merge_units(p) for p in pieces]
-    rest = iter(tokenizer.encode_batch_fast([p for p, u in zip(pieces, units) if u is None], add_special_tokens=False))
-    return [next(rest).ids if u is None else [t.id for unit in u for t in merge(unit)] for u in units]
+def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if ids follow the order of merges and only white space and classes split texts."""
+    splitter = {**(spec.get("pre_tokenizer") or {}), "trim_offsets": True}
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    added = spec.get("added_tokens") or []
+    if splitter != plain or spec.get("normalizer") or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+        return None
+    vocab = spec["model"]["vocab"]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in spec["model"]["merges"]]
+    if [vocab[m] for m in merged] != list(range(256, 256 + len(merged))):
+        return None
+    alphabet = {c: b for b, c in byte_alphabet().items()}
+    special = {t["content"] for t in added}
+    return {bytes(map(alphabet.get, t)): i for t, i in vocab.items() if t not in special}
+
+
+def encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, the same ids as those of :func:`load`.
+
+    A byte-level vocabulary goes through ``tiktoken``, which needs about a quarter of the time.
+    """
+    key = hash(definition)
+    if key in _ENCODERS:
+        return _ENCODERS[key]
+
+    def exact(text: str) -> np.ndarray:
+        return np.array(load(definition).encode(text, add_special_tokens=False).ids, np.int32)
+
+    spec = json.loads(definition)
+    ranks = _byte_ranks(spec)
+    if ranks is None:
+        _ENCODERS[key] = exact
+        return exact
+
+    import tiktoken
+    from tiktoken_ext.openai_public import r50k_pat_str
+
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+    fast = tiktoken.Encoding("corpus", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        except ValueError:  # a run of about a million spaces exceeds the stack of its regular expressions
+            return exact(text)
+
+    _ENCODERS[key] = encode
+    return encode
 
 
 class PieceTable:

@@ -81,9 +81,9 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = tk.load(shared.value)
+        ids_of = tk.encoder(shared.value)
         for words in batches:
-            yield pa.array(tk.encode_pieces(tokenizer, words.to_pylist()), pa.list_(pa.int32()))
+            yield pa.array([ids_of(w) for w in words.to_pylist()], pa.list_(pa.int32()))
 
     counted = _occurrences(docs).groupBy("word").agg(F.count("*").alias("n"))
     return stored(counted.withColumn("ids", encode("word")), "words")

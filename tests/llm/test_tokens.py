@@ -35,6 +35,13 @@ def ids_of(reference, text):
     return reference.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_gives_the_ids_of_the_tokenizer(reference):
+    encode = tokenizer.encoder(tokenizer.tokenizer_json())
+    letters = [f"a{c}a 1{c}1 {c}!{c} {c}{c}  b" for c in map(chr, range(0, 0x3000, 7))]
+    for text in [*odd_texts()[1:], *letters, " " * 1_500_000 + "x"]:
+        assert encode(text).tolist() == ids_of(reference, text)
+
+
 def test_every_prefix_is_counted_exactly(reference):
     table = token_counts._table(tokenizer.tokenizer_json())
     for text in odd_texts():
