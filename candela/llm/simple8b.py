@@ -69,13 +69,18 @@ def encode(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return words, np.bincount(owner, minlength=len(sizes))
 
 
+def counts(words: np.ndarray) -> np.ndarray:
+    """How many integers each word holds."""
+    return COUNTS[(words >> np.uint64(60)).astype(np.int64)]
+
+
 def decode(words: np.ndarray) -> np.ndarray:
     """The integers of any run of whole blocks."""
     words = np.asarray(words, np.uint64)
     selector = (words >> np.uint64(60)).astype(np.int64)
-    counts = COUNTS[selector]
-    begin = np.cumsum(counts) - counts
-    out = np.zeros(int(counts.sum()), np.uint64)
+    held = COUNTS[selector]
+    begin = np.cumsum(held) - held
+    out = np.zeros(int(held.sum()), np.uint64)
     for s in np.unique(selector):
         rows = np.flatnonzero(selector == s)
         mask = np.uint64((1 << int(BITS[s])) - 1)

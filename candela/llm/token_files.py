@@ -81,18 +81,28 @@ def write_token_files(
     ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack_shard, schema).write.parquet(path)
 
 
+def _unpack(words: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row, decoded together for up to about 250,000 words at a time."""
+    ends = np.cumsum([len(w.as_py()) // 8 for w in words], dtype=np.int64)
+    begin = 0
+    for end in [*np.flatnonzero(np.diff(ends // 250_000)) + 1, len(words)]:
+        joined = np.frombuffer(b"".join(words[begin:end].to_pylist()), "<u8")
+        counted = np.concatenate([[0], np.cumsum(simple8b.counts(joined))])
+        before = ends[begin - 1] if begin else 0
+        yield from np.split(simple8b.decode(joined), counted[ends[begin:end] - before])[:-1]
+        begin = end
+
+
 @F.arrow_udf(T.LongType())
 def ids_crc32(words: pa.Array) -> pa.Array:
     """CRC-32 of the packed ids as little-endian unsigned 32-bit integers."""
-    return pa.array(
-        [zlib.crc32(simple8b.decode(np.frombuffer(w.as_py(), "<u8")).astype("<u4").tobytes()) for w in words], pa.int64()
-    )
+    return pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids in _unpack(words)], pa.int64())
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def unpacked_ids(words: pa.Array) -> pa.Array:
     """The ids of a document, its end id included."""
-    return pa.array([simple8b.decode(np.frombuffer(w.as_py(), "<u8")).astype(np.int32) for w in words], pa.list_(pa.int32()))
+    return pa.array([ids.astype(np.int32) for ids in _unpack(words)], pa.list_(pa.int32()))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
