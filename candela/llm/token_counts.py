@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from candela.llm import tokenizer as tk
 from candela.llm.text import corpus_table
 
 CONTEXT = 512
-#: Words share beginnings; the state after each beginning of at most so many bytes is remembered.
+#: Words share beginnings; the last token of each beginning of at most so many bytes is remembered.
 HEAD = 16
 
 
@@ -33,8 +34,9 @@ class PrefixCounter:
         self._vocab = set(self._tokenizer.get_vocab(with_added_tokens=False))
         self._longest = max(map(len, self._vocab))
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._heads: dict[str | None, tuple[int, int]] = {}
+        self._heads: dict[str | None, int] = {}
         self._blank = re.compile(f"[{tk.WHITE_SPACE}]*")
+        self._spaces = {c for c in map(chr, range(0x3001)) if self._blank.fullmatch(c)}
         special = tk.special_strings(definition)
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
@@ -48,53 +50,58 @@ class PrefixCounter:
             known = self._pairs[left, right] = len(found) == 2 and found[0].value == left
         return known
 
+    def _last_token(self, unit: str, end: int, sizes: list[int]) -> int:
+        """Length of the last token of ``unit[:end]``, given that of every shorter prefix."""
+        for before in range(max(0, end - self._longest), end):
+            token = unit[before:end]
+            if token in self._vocab and (before == 0 or self._adjacent(unit[before - sizes[before] : before], token)):
+                return end - before
+        raise ValueError(f"the vocabulary lacks a byte of {unit!r}")
+
     def _merge_unit(self, unit: str) -> list[int]:
         """Counts at every byte prefix of one stretch that the tokenizer merges within."""
-        counts, last = [0], [0]
+        known = self._heads.get
+        counts, sizes = [0], [0]
         for end in range(1, len(unit) + 1):
             head = unit[:end] if end <= HEAD else None
-            state = self._heads.get(head)
-            if state is None:
-                for size in range(min(end, self._longest), 0, -1):
-                    token = unit[end - size : end]
-                    if token in self._vocab:
-                        before = end - size
-                        if before == 0 or self._adjacent(unit[before - last[before] : before], token):
-                            break
-                state = (counts[before] + 1, size)
+            size = known(head)
+            if size is None:
+                size = self._last_token(unit, end, sizes)
                 if head is not None:
-                    self._heads[head] = state
-            counts.append(state[0])
-            last.append(state[1])
+                    self._heads[head] = size
+            counts.append(counts[end - size] + 1)
+            sizes.append(size)
         if len(self._heads) > 1_000_000:
             self._heads.clear()
-        return counts[1:]
+        del counts[0]
+        return counts
 
     def _plain(self, text: str) -> list[int]:
         """Counts at every character prefix of a text without special strings."""
         by_byte: list[int] = []
-        total = 0
         for unit in tk.merge_units(text) or [unit for unit, _ in self._split(text)]:
             counts = self._merge_unit(unit)
             if unit in ("'re", "'ve", "'ll"):
                 counts[1] = 2  # cut after its first letter, a contraction is an apostrophe and a letter
-            by_byte.extend(total + c for c in counts)
-            total = by_byte[-1]
-        blank = self._blank.match(text).end()
-        if blank > 1:  # cut inside a white-space run, all of it up to the cut is one stretch
-            run = self._split(text[:blank])
+            if by_byte:
+                total = by_byte[-1]
+                by_byte += [total + c for c in counts]
+            else:
+                by_byte = counts
+        if text[1:2] in self._spaces:  # cut inside a white-space run, all of it up to the cut is one stretch
+            blank = self._blank.match(text).end()
+            run = self._split(text[:blank]) if blank > 1 else []
             if len(run) == 1:
                 counts = self._merge_unit(run[0][0])
                 by_byte[: len(counts)] = counts
         if text.isascii():
             return by_byte
-        ends, at = [], 0
-        for char in text:
-            at += len(char.encode())
-            ends.append(by_byte[at - 1])
-        return ends
+        ends = accumulate(len(char.encode()) for char in text)
+        return [by_byte[end - 1] for end in ends]
 
     def counts(self, piece: str) -> list[int]:
+        if not self._special.search(piece):
+            return self._plain(piece)
         out: list[int] = []
         begin, base = 0, 0
         for special in self._special.finditer(piece):
@@ -116,7 +123,7 @@ def _table(definition: str) -> tk.PieceTable:
     key = hash(definition)
     if key not in _COUNTERS:
         counter = PrefixCounter(definition)
-        _COUNTERS[key] = tk.PieceTable(lambda pieces: [counter.counts(p) for p in pieces], 300_000)
+        _COUNTERS[key] = tk.PieceTable(lambda pieces: [counter.counts(p) for p in pieces], 600_000)
     return _COUNTERS[key]
 
 
