@@ -34,7 +34,7 @@ class PrefixCounter:
         self._vocab = set(self._tokenizer.get_vocab(with_added_tokens=False))
         self._longest = max(map(len, self._vocab))
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._heads: dict[str | None, int] = {}
+        self._heads: dict[str, int] = {}
         self._blank = re.compile(f"[{tk.WHITE_SPACE}]*")
         self._spaces = {c for c in map(chr, range(0x3001)) if self._blank.fullmatch(c)}
         special = tk.special_strings(definition)
@@ -52,27 +52,35 @@ class PrefixCounter:
 
     def _last_token(self, unit: str, end: int, sizes: list[int]) -> int:
         """Length of the last token of ``unit[:end]``, given that of every shorter prefix."""
+        vocab, pairs = self._vocab, self._pairs
         for before in range(max(0, end - self._longest), end):
             token = unit[before:end]
-            if token in self._vocab and (before == 0 or self._adjacent(unit[before - sizes[before] : before], token)):
-                return end - before
+            if token in vocab:
+                if before == 0:
+                    return end
+                left = unit[before - sizes[before] : before]
+                apart = pairs.get((left, token))
+                if self._adjacent(left, token) if apart is None else apart:
+                    return end - before
         raise ValueError(f"the vocabulary lacks a byte of {unit!r}")
 
     def _merge_unit(self, unit: str) -> list[int]:
         """Counts at every byte prefix of one stretch that the tokenizer merges within."""
-        known = self._heads.get
+        heads = self._heads
         counts, sizes = [0], [0]
-        for end in range(1, len(unit) + 1):
-            head = unit[:end] if end <= HEAD else None
-            size = known(head)
-            if size is None:
-                size = self._last_token(unit, end, sizes)
-                if head is not None:
-                    self._heads[head] = size
+        end, short = 1, min(len(unit), HEAD)
+        while end <= short and (size := heads.get(unit[:end])):
             counts.append(counts[end - size] + 1)
             sizes.append(size)
-        if len(self._heads) > 1_000_000:
-            self._heads.clear()
+            end += 1
+        for end in range(end, len(unit) + 1):  # no longer beginning is known either
+            size = self._last_token(unit, end, sizes)
+            if end <= HEAD:
+                heads[unit[:end]] = size
+            counts.append(counts[end - size] + 1)
+            sizes.append(size)
+        if len(heads) > 1_000_000:
+            heads.clear()
         del counts[0]
         return counts
 
@@ -133,7 +141,7 @@ def text_prefix_counts(table: tk.PieceTable, text: str | None) -> np.ndarray:
         return np.zeros(1, np.int32)
     counts, begins, sizes = table.lay_out(text)
     totals = counts[begins + sizes - 1]
-    counts += np.repeat(np.cumsum(totals) - totals, sizes).astype(np.int32)
+    counts += np.repeat((np.cumsum(totals) - totals).astype(np.int32), sizes)
     return np.concatenate([np.zeros(1, np.int32), counts])
 
 

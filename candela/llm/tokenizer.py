@@ -68,6 +68,8 @@ _PLAIN = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,:;!?|*$%&#()]*
 def merge_units(piece: str) -> list[str] | None:
     """The stretches of a plain piece that the tokenizer merges within, in its byte alphabet; None for others."""
     found = _PLAIN(piece)
+    if found and piece.isascii():  # only the space has another sign
+        return [u.replace(" ", _BYTES[32]) for u in found.groups() if u]
     return found and [u.encode().decode("latin-1").translate(_BYTES) for u in found.groups() if u]
 
 
