@@ -9,9 +9,11 @@ Documents that agree in a whole band of coordinates are candidates. Within a buc
 
 * equal sets are one candidate, whatever the number of copies;
 * a small bucket is compared pair by pair;
-* in a large one every member is compared with its most central member only. A link that this misses, between
-  two sets that are not both linked to the centre, needs shingles that the two share and the centre lacks, so
-  members that share such a shingle form the buckets of a second round.
+* in a large one every member is compared with its most central member only.
+
+Two members that are not both joined to the centre may still be linked to each other. So the members of such
+buckets get an exact search: each set's shingles are put in one order, rarest first, and linked sets must share
+one near the beginning. Pairs that are in one component already are left out.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -33,8 +35,10 @@ BAND, BANDS = 6, 36
 COORDINATES = BAND * BANDS
 #: Buckets of at most so many distinct sets are compared pair by pair.
 SMALL = 8
-#: Members of a large bucket less similar to its centre than this have buckets of their own.
-NEAR = 0.5
+#: Slots in which shingles are counted to order them; shingles that share one are ordered by hash.
+SLOTS = 1 << 20
+#: Sets with a common shingle that one part of the exact search holds.
+PART = 1000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -146,33 +150,109 @@ def bucket_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``pairs`` with ``linked`` and, for star pairs near the centre, the shingles that ``b`` has beyond it."""
+    """``pairs`` (a, b, star) with ``linked``."""
 
-    @F.arrow_udf("struct<linked:boolean,beyond:array<bigint>>")
-    def verify(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right, star in batches:
-            linked, beyond = [], []
+    @F.arrow_udf("boolean")
+    def verify(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right in batches:
+            linked = []
             for i in range(0, len(left), 500):
                 (a, of_a), (b, of_b) = (_sets(rows.slice(i, 500), width) for rows in (left, right))
                 n = len(left.slice(i, 500))
                 ends_a, ends_b = np.searchsorted(of_a, np.arange(n + 1)), np.searchsorted(of_b, np.arange(n + 1))
                 for k in range(n):
                     one, other = a[ends_a[k] : ends_a[k + 1]], b[ends_b[k] : ends_b[k + 1]]
-                    extra = other[~np.isin(other, one, assume_unique=True)]
-                    common = len(other) - len(extra)
-                    union = len(one) + len(extra)
-                    linked.append(100 * common >= percent * union and common > 0)
-                    near = star[i + k].as_py() and common >= NEAR * union
-                    beyond.append(extra.view(np.int64) if near else None)
-            yield pa.StructArray.from_arrays(
-                [pa.array(linked, pa.bool_()), pa.array(beyond, pa.list_(pa.int64()))], ["linked", "beyond"]
-            )
+                    common = int(np.isin(other, one, assume_unique=True).sum())
+                    linked.append(100 * common >= percent * (len(one) + len(other) - common) and common > 0)
+            yield pa.array(linked, pa.bool_())
 
     texts = docs.select("doc_id", "text")
     with_b = pairs.join(texts.toDF("b", "text_b"), "b")
     both = with_b.join(texts.toDF("a", "text_a"), "a")
-    found = both.select("a", "b", verify(word_hashes(F.col("text_a")), word_hashes(F.col("text_b")), "star").alias("v"))
-    return found.select("a", "b", "v.*")
+    return both.select("a", "b", "star", verify(word_hashes(F.col("text_a")), word_hashes(F.col("text_b"))).alias("linked"))
+
+
+def _reaches(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes with so many common shingles are linked."""
+    return (common > 0) & ((100 + percent) * common >= percent * (n_a + n_b))
+
+
+def _linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The linked ones of ``pairs`` (a, b) of ``sets`` (id, shingles)."""
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return both.where(_reaches(common, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
+
+
+def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, at, shingle): the rarest shingles of each set, of which linked sets have one in common."""
+    slot = F.col("shingle").bitwiseAND(F.lit(SLOTS - 1))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    @F.arrow_udf("array<bigint>")
+    def beginning(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            found = []
+            for row in rows:
+                shingles = row.values.to_numpy(zero_copy_only=False)
+                order = np.lexsort((shingles, shared.value[shingles & (SLOTS - 1)]))
+                found.append(shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]])
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    return sets.select("id", F.size("shingles").alias("n"), F.posexplode(beginning("shingles")).alias("at", "shingle"))
+
+
+def links_between(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """All links (a, b) that join components of ``members`` (id, component, apart), one of the two being ``apart``.
+
+    Sets whose first common shingle stands at places i and j share at most the shingles from there on, which must
+    be enough for a link. First every set is compared with the one that has a common shingle earliest, which
+    joins most of a family; then all pairs that are still in different components are.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for whole in batches:
+            parts = []
+            for i in range(0, len(whole), 500):
+                rows = whole.slice(i, 500)
+                shingles, owner = _sets(rows, width)
+                ends = np.searchsorted(owner, np.arange(len(rows) + 1)).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64))))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+
+    texts = docs.join(members.select(F.col("id").alias("doc_id")), "doc_id")
+    sets = stored(texts.select(F.col("doc_id").alias("id"), shingles_of(word_hashes(F.col("text"))).alias("shingles")), "sets")
+    entries = stored(rarest_first(sets, percent).join(members, "id"), "rarest")
+    earliest = F.min(F.struct("at", "id", "n", "component")).alias("first")
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("sharing"), earliest).where("sharing > 1")
+    entries = stored(entries.join(shared, "shingle"), "shared")
+
+    enough = lambda a, b: _reaches(
+        F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at")), F.col(f"{a}n"), F.col(f"{b}n"), percent
+    )
+    stars = entries.where((F.col("first.component") != F.col("component")) & enough("first.", ""))
+    stars = stars.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+    found = stored(_linked_sets(stars, sets, percent), "family-links")
+
+    # Components that these links join, as one.
+    of = members.select("id", "component")
+    joins = found.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(joins).toDF("component", "joined")
+    entries = entries.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+    parts = F.ceil(F.col("sharing") / PART).cast("int")
+    columns = ["id", "n", "at", "component", "apart"]
+    one = entries.where("apart").select("shingle", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.struct(*columns).alias("x"))
+    other = entries.select("shingle", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.struct(*columns).alias("y"))
+    pairs = one.join(other, ["shingle", "part"]).where(
+        (F.col("x.component") != F.col("y.component")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id"))) & enough("x.", "y.")
+    )
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return found.union(_linked_sets(pairs, sets, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -190,15 +270,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     checked = stored(compare(bucket_pairs(buckets), docs, width, percent), "links")
     links = checked.where("linked").select("a", "b")
 
-    # Second round, around the centres that have near but unlinked members.
-    missed = checked.where("NOT linked AND beyond IS NOT NULL").select("a").distinct()
-    around = checked.where("beyond IS NOT NULL").join(missed, "a", "left_semi")
-    beyond = around.select(F.col("b").alias("id"), F.explode("beyond").alias("shingle"), "a")
-    again = bucket_pairs(beyond.select("id", F.xxhash64("a", "shingle").alias("key")))
-    again = again.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-    links = links.union(compare(again, docs, width, percent).where("linked").select("a", "b"))
-
-    groups = connected_components(links).select(F.col("id").alias("first"), "component")
+    groups = stored(connected_components(links), "components")
+
+    # Large buckets whose centre is not joined to all members.
+    of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
+    stars = checked.where("star").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    stars = stars.select("a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
+    stars = stars.withColumn("apart", F.col("of_a") != F.col("of_b"))
+    around = stars.join(stars.where("apart").select("a").distinct(), "a", "left_semi")
+    members = around.select(F.col("b").alias("id"), F.col("of_b").alias("component"), "apart")
+    members = members.union(around.select("a", "of_a", F.lit(False))).groupBy("id", "component").agg(F.max("apart").alias("apart"))
+    members = stored(members, "members")
+    if not members.isEmpty():
+        links = links.union(links_between(members, docs, width, percent))
+        groups = connected_components(links)
+
+    groups = groups.select(F.col("id").alias("first"), "component")
     by_set = filled.groupBy("same").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL")
     by_set = by_set.join(groups, "first", "left").select("same", F.coalesce("component", "first").alias("found"))
     labelled = filled.join(by_set, "same").select("doc_id", "n_shingles", F.col("found").alias("component_id"))

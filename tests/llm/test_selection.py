@@ -112,6 +112,42 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, texts).limit(0)).count() == 0
 
 
+def family_components(texts, width, percent=80):
+    """Like ``brute_components``, with all pairs compared at once."""
+    sets = [shingles(t, width) for t in texts]
+    place = {s: i for i, s in enumerate(sorted(set().union(*sets)))}
+    rows = np.zeros((len(texts), len(place)), np.float32)
+    for row, members in zip(rows, sets):
+        row[[place[s] for s in members]] = 1
+    common, sizes = rows @ rows.T, rows.sum(axis=1)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    root = np.arange(len(texts))
+    while True:
+        lower = np.where(linked, root, len(texts)).min(axis=1)
+        if (lower == root).all():
+            return root.tolist()
+        root = lower
+
+
+@pytest.mark.parametrize("kind", ["own words behind a template", "edited copies"])
+def test_large_families_equal_brute_force(spark, kind):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(1200):
+        copy = list(base)
+        if kind == "edited copies":
+            for k in range(rng.randint(3, 9)):
+                copy[rng.randrange(len(copy))] = f"own{i}x{k}"
+        else:
+            copy += [f"own{i}x{k}" for k in range(rng.randint(17, 45))]
+        texts.append(" ".join(copy))
+    wanted = family_components(texts, 4)
+    assert 1 < len(set(wanted)) < len(texts)
+    rows = near_duplicates.near_duplicate_groups(frame(spark, texts), width=4).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == wanted
+
+
 def test_sketch_coordinates_estimate_similarity():
     rng = np.random.default_rng(0)
     common, own = rng.integers(0, 2**62, 700).astype(np.uint64), rng.integers(0, 2**62, (2, 150)).astype(np.uint64)
