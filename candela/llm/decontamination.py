@@ -1,11 +1,9 @@
 """Benchmark decontamination under edit distance.
 
-A random walk reads a sequence of words: at every step it writes down the word it stands on, and a random bit
-of the step and the word says whether it moves on. Two sequences within a small edit distance give written
-sequences within a small Hamming distance, so a few sampled steps often agree in full. Windows of the size of a
-benchmark item start at regular places in every document, and items are read from as many first words, so one
-of them lines up with the window. Each agreement is then checked by the exact edit distance, in words, between
-the item and the passage around the window.
+One edit changes at most as many runs of ``n`` words as a run has words. So a passage within the allowed edits of
+an item still holds a certain number of the item's runs, all shifted by nearly the same distance, wherever the
+edits are. Every place that does is checked by the exact edit distance, in words, between the item and the passage.
+Nothing within the allowed edits is missed.
 
 The benchmark is a stated set of queries: it goes to the workers in blocks of bounded size, and the documents
 are never shuffled.
@@ -25,13 +23,14 @@ from candela.llm.text import corpus_table
 
 #: An item has leaked if at most this percentage of its words must be edited to find it in a document.
 EDIT_PERCENT = 20
-#: Independent walks, samples drawn from each, and steps per sample; see the tests for the recall they reach.
-WALKS, SAMPLES, STEPS_PER_SAMPLE = 6, 8, 6
-#: Item sizes in words from which a class holds, the distance between its windows, and its steps.
-CLASSES = ((1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4), (8, 2, 8), (12, 4, 14), (24, 8, 30), (48, 16, 60))
-PAD = 64
-#: Items that one block holds.
-BLOCK_ITEMS = 20_000
+#: Words per run, less for short items that could lose all runs of this size to the allowed edits.
+RUN = 3
+#: Zeros behind each text, so that no run reaches from one into the next.
+PAD = RUN
+#: Words of items that one block holds.
+BLOCK_WORDS = 1_000_000
+#: Common runs that are counted at a time, and cells of edit distances computed at a time.
+HITS, CELLS = 2_000_000, 2_000_000
 
 LEAKS = "array<struct<item_id:bigint,edits:int,item_words:int,at_word:int>>"
 
@@ -52,33 +51,13 @@ def _lay_out(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return flat, begins
 
 
-def _sampled_steps(n_steps: int, walk: int) -> list[np.ndarray]:
-    if n_steps <= STEPS_PER_SAMPLE:
-        return [np.arange(n_steps)]
-    rng = np.random.default_rng([n_steps, walk])
-    return [np.sort(rng.choice(n_steps, STEPS_PER_SAMPLE, replace=False)) for _ in range(SAMPLES)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, n_steps: int) -> Iterator[np.ndarray]:
-    """For every walk and sample: a key per start, equal where the sampled steps agree."""
-    for walk in range(WALKS):
-        read = np.where(words == 0, np.uint64(0), _mix(words ^ _mix(np.uint64([walk + 1]))))
-        samples = _sampled_steps(n_steps, walk)
-        needed = set(np.concatenate(samples).tolist())
-        written, at = {}, starts.copy()
-        for step in range(n_steps):
-            word = read.take(at)
-            if step in needed:
-                written[step] = word
-            word = word >> np.uint64(63 - step)
-            word &= np.uint64(1)
-            at += word.view(np.int64)
-        for n, steps in enumerate(samples):
-            key = np.full(len(starts), (n_steps * WALKS + walk) * SAMPLES + n, np.uint64)
-            for step in steps:
-                key = (key ^ written[step]) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(29)
-            yield key
+def runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on, as far as there are so many."""
+    n = max(len(words) - size + 1, 0)
+    key = np.full(n, size, np.uint64)
+    for i in range(size):
+        key = _mix(key ^ words[i : i + n]) + np.uint64(i)
+    return key
 
 
 def edit_distances(
@@ -107,60 +86,80 @@ def edit_distances(
 
 
 class ItemIndex:
-    """The walk keys of a block of benchmark items."""
+    """The runs of words of a block of benchmark items."""
 
-    def __init__(self, ids: list[int | None], items: list[np.ndarray]):
+    def __init__(self, ids: list[int | None], items: list[np.ndarray], percent: int = EDIT_PERCENT):
         chosen = [i for i, item in enumerate(items) if len(item)]
         self.ids = [ids[i] for i in chosen]
         self.items = [items[i].view(np.uint64) | np.uint64(1) for i in chosen]
         self.sizes = np.array([len(i) for i in self.items], np.int64)
-        flat, begins = _lay_out([i.view(np.int64) for i in self.items]) if chosen else (np.zeros(0, np.uint64), None)
-        lowest = np.array([c[0] for c in CLASSES])
-        of_class = np.searchsorted(lowest, self.sizes, "right") - 1
-        self.classes = []
-        for c in np.unique(of_class):
-            _, stride, n_steps = CLASSES[c]
-            members = np.flatnonzero(of_class == c)
-            item, offset = np.repeat(members, stride), np.tile(np.arange(stride), len(members))
-            tables = []
-            for key in walk_keys(flat, begins[item] + offset, n_steps):
-                order = np.argsort(key, kind="stable")
-                bits = max(10, int(len(key) * 32).bit_length())
-                seen = np.zeros(1 << bits, bool)
-                seen[key >> np.uint64(64 - bits)] = True
-                tables.append((key[order], item[order], offset[order], seen, np.uint64(64 - bits)))
-            self.classes.append((stride, n_steps, tables))
-
-    def _candidates(self, words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Distinct (document, item, supposed start of the item) rows with an agreeing sample."""
-        found = [np.zeros((0, 3), np.int64)]
-        for stride, n_steps, tables in self.classes:
-            count = -(-sizes // stride)
-            doc = np.repeat(np.arange(len(sizes)), count)
-            start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * stride + begins[doc]
-            for key, (known, item, offset, seen, shift) in zip(walk_keys(words, start, n_steps), tables):
-                hits = np.flatnonzero(seen[key >> shift])
-                low, high = np.searchsorted(known, key[hits], "left"), np.searchsorted(known, key[hits], "right")
-                each = np.repeat(np.arange(len(hits)), high - low)
-                at = np.repeat(low - (np.cumsum(high - low) - (high - low)), high - low) + np.arange(len(each))
-                window = hits[each]
-                found.append(np.stack([doc[window], item[at], start[window] - offset[at]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def leaks(self, docs: list[np.ndarray], percent: int = EDIT_PERCENT) -> list[dict[int, tuple[int, int]]]:
+        self.allowed = self.sizes * percent // 100
+        run, self.needed = np.ones(len(chosen), np.int64), np.maximum(self.sizes - self.allowed, 1)
+        for size in range(2, RUN + 1):
+            left = self.sizes - size + 1 - self.allowed * size
+            run, self.needed = np.where(left > 0, size, run), np.where(left > 0, left, self.needed)
+        self.tables = []
+        for size in np.unique(run):
+            members = np.flatnonzero(run == size)
+            keys = [runs(self.items[i], size) for i in members]
+            key, item = np.concatenate(keys), np.repeat(members, [len(k) for k in keys])
+            offset = np.concatenate([np.arange(len(k)) for k in keys])
+            order = np.argsort(key, kind="stable")
+            shift = np.uint64(64 - max(10, int(len(key) * 16).bit_length()))
+            seen = np.zeros(1 << (64 - int(shift)), bool)
+            seen[key >> shift] = True
+            self.tables.append((int(size), key[order], item[order], offset[order], seen, shift))
+
+    def _candidates(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Documents, items and supposed starts of the items, where a document has enough of an item's runs.
+
+        Starts are counted in steps of one more than the allowed edits; those of one passage fall into two
+        neighbouring steps at most, of which the first is returned.
+        """
+        longest = int(self.sizes.max())
+        span = len(words) + longest + 2
+        cells, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size, known, item, offset, seen, shift in self.tables:
+            key = runs(words, size)
+            places = np.flatnonzero(seen[key >> shift])
+            low, high = np.searchsorted(known, key[places], "left"), np.searchsorted(known, key[places], "right")
+            ends = np.cumsum(high - low)
+            for first in range(0, int(ends[-1]) if len(ends) else 0, HITS):
+                hit = np.arange(first, min(first + HITS, int(ends[-1])))
+                of = np.searchsorted(ends, hit, "right")
+                at = high[of] - (ends[of] - hit)
+                doc = np.searchsorted(begins, places[of], "right") - 1
+                step = (places[of] - offset[at] + longest) // (self.allowed[item[at]] + 1)
+                cell, count = np.unique((doc * len(self.items) + item[at]) * span + step, return_counts=True)
+                cells.append(cell)
+                counts.append(count)
+        cell, back = np.unique(np.concatenate(cells), return_inverse=True)
+        count = np.bincount(back, np.concatenate(counts), len(cell)).astype(np.int64)
+        both = count.copy()
+        both[:-1] += np.where(cell[1:] == cell[:-1] + 1, count[1:], 0)
+        pair, step = np.divmod(cell, span)
+        doc, item = np.divmod(pair, len(self.items))
+        enough = both >= self.needed[item]
+        return doc[enough], item[enough], (step * (self.allowed[item] + 1) - longest)[enough]
+
+    def leaks(self, docs: list[np.ndarray]) -> list[dict[int, tuple[int, int]]]:
         """Per document, the items found in it with their least edits and the word at which the passage ends."""
         found: list[dict[int, tuple[int, int]]] = [{} for _ in docs]
         if not self.items or not docs:
             return found
         words, begins = _lay_out(docs)
         sizes = np.array([len(d) for d in docs], np.int64)
-        rows = self._candidates(words, begins, sizes)
-        rows = rows[np.argsort(self.sizes[rows[:, 1]], kind="stable")]  # alike sizes waste no room
-        for i in range(0, len(rows), 2000):
-            doc, item, start = rows[i : i + 2000].T
-            allowed = self.sizes[item] * percent // 100
+        docs_of, items_of, starts = self._candidates(words, begins)
+        order = np.argsort(self.sizes[items_of], kind="stable")  # alike sizes waste no room
+        i = 0
+        while i < len(order):
+            rows = order[i : i + 2000]
+            rows = rows[: max(1, CELLS // int(2 * self.sizes[items_of[rows[-1]]]))]
+            i += len(rows)
+            doc, item, start = docs_of[rows], items_of[rows], starts[rows]
+            allowed = self.allowed[item]
             low = np.maximum(start - allowed, begins[doc])
-            high = np.minimum(start + self.sizes[item] + allowed, begins[doc] + sizes[doc])
+            high = np.minimum(start + 2 * allowed + 1 + self.sizes[item] + allowed, begins[doc] + sizes[doc])
             edits, ends = edit_distances([self.items[k] for k in item], words, low, high)
             for k in np.flatnonzero(edits <= allowed):
                 best = (int(edits[k]), int(ends[k] - begins[doc[k]]))
@@ -175,17 +174,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, percent: int = EDIT_PERC
     null text contains nothing.
     """
     spark = docs.sparkSession
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     items = benchmark.select("item_id", normal_words(F.col("text")).alias("words"), F.xxhash64("text").alias("h"))
+    blocks = max(1, -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // BLOCK_WORDS))
     columns = []
     for block in range(blocks):
         part = items.where(F.pmod("h", F.lit(blocks)) == block).select("item_id", "words").toArrow()
-        index = ItemIndex(part["item_id"].to_pylist(), [np.array(w, np.int64) for w in part["words"].to_pylist()])
-        columns.append(_leaks_of(spark, index, percent)(normal_words(F.col("text"))))
+        index = ItemIndex(part["item_id"].to_pylist(), [np.array(w, np.int64) for w in part["words"].to_pylist()], percent)
+        columns.append(_leaks_of(spark, index)(normal_words(F.col("text"))))
     return docs.withColumn("leaks", F.concat(*columns))
 
 
-def _leaks_of(spark: SparkSession, index: ItemIndex, percent: int):
+def _leaks_of(spark: SparkSession, index: ItemIndex):
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf(LEAKS)
@@ -195,7 +194,7 @@ def _leaks_of(spark: SparkSession, index: ItemIndex, percent: int):
             rows = []
             for i in range(0, len(whole), 200):
                 docs = [r.values.to_numpy(zero_copy_only=False) for r in whole.slice(i, 200)]
-                for found in items.leaks(docs, percent):
+                for found in items.leaks(docs):
                     rows.append(
                         [
                             {"item_id": items.ids[k], "edits": e, "item_words": int(items.sizes[k]), "at_word": at}

@@ -186,3 +186,20 @@ def test_leaked_items_under_edits(spark):
     assert [r.leaks for r in rows[:3]] == [[], [], []]
     assert all(leak.item_words < 5 for leak in rows[3].leaks)
     assert {len(r.leaks) for r in decontamination.leaked_items(frame(spark, texts), benchmark.limit(0)).collect()} == {0}
+
+
+@pytest.mark.parametrize("size", [15, 48, 60, 200, 500])
+def test_long_items_are_found_wherever_the_edits_are(size):
+    rng = np.random.default_rng(size)
+    draw = lambda n: rng.integers(1, 2**62, n) | 1
+    items = [draw(size) for _ in range(40)]
+    index, cut = decontamination.ItemIndex(list(range(40)), items), size // 5
+    throughout = []
+    for item in items:
+        changed = item.copy()
+        changed[rng.choice(size, cut, replace=False)] = draw(cut)
+        throughout.append(changed)
+    for passages in ([i[cut:] for i in items], [i[:-cut] for i in items], throughout):
+        found = index.leaks([np.concatenate([draw(rng.integers(0, 90)), p, draw(50)]) for p in passages])
+        assert [list(f) for f in found] == [[i] for i in range(40)]
+        assert all(f[i][0] <= cut for i, f in enumerate(found))
