@@ -203,3 +203,13 @@ def test_long_items_are_found_wherever_the_edits_are(size):
         found = index.leaks([np.concatenate([draw(rng.integers(0, 90)), p, draw(50)]) for p in passages])
         assert [list(f) for f in found] == [[i] for i in range(40)]
         assert all(f[i][0] <= cut for i, f in enumerate(found))
+
+
+def test_short_items_are_found_without_their_first_word():
+    rng = np.random.default_rng(3)
+    draw = lambda n: rng.integers(1, 2**62, n) | 1
+    items = [draw(n) for n in (5, 6, 7)]
+    index = decontamination.ItemIndex([5, 6, 7], items)
+    for first in (draw(0), draw(1)):
+        found = index.leaks([np.concatenate([draw(9), first, item[1:], draw(9)]) for item in items])
+        assert [{i: edits for i, (edits, _) in f.items()} for f in found] == [{0: 1}, {1: 1}, {2: 1}]
