@@ -14,6 +14,8 @@ from candela.llm.text import corpus_table, stored
 
 #: Mean probability of the predicted language below which a text is no readable language.
 MIN_LANGUAGE_SCORE = 0.4
+#: Words that a benchmark item needs to count as a passage; shorter ones, such as "yes", stand in many clean texts.
+MIN_PASSAGE_WORDS = 5
 
 
 def _beside(docs: DataFrame, *columns: str) -> DataFrame:
@@ -40,10 +42,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
-def no_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage from the benchmark."""
+def no_benchmark_passages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, min_words: int = MIN_PASSAGE_WORDS
+) -> DataFrame:
+    """Documents without a benchmark item of at least ``min_words`` words."""
     found = decontamination.leaked_items(_beside(docs, "text"), corpus_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select("row.*")
+    return found.where(~F.exists("leaks", lambda leak: leak["item_words"] >= min_words)).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

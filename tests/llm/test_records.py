@@ -116,3 +116,13 @@ def test_stages_keep_columns_and_take_empty_tables(spark, tiny):
         kept = stage(spark, docs, tiny)
         assert kept.columns == docs.columns and kept.first().kept == 2
         assert stage(spark, docs.limit(0), tiny).count() == 0
+
+
+def test_short_benchmark_answers_remove_no_document(spark, tmp_path):
+    items = [(1, "yes"), (2, "the river rises in the northern hills")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [(1, "and they said yes to it"), (2, "we know the river rises in the northern hills today")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = lambda *least: [r.doc_id for r in corpus_pipeline.no_benchmark_passages(spark, docs, str(tmp_path), *least).collect()]
+    assert left() == [1]
+    assert left(1) == []
