@@ -21,6 +21,8 @@ from candela.llm.text import corpus_table
 MODEL_FILE = "piece_bpe_32k.model"
 #: A space, and the sign that models mark one with; at the end of a text they count alike.
 SPACES = " ▁"
+#: Some hundred characters up to the end of a word. The library takes half the time when texts come in such parts.
+PART = rf"(?s).{{1,400}}[{SPACES}]*[^{SPACES}]*"
 #: Numbers of the model file's fields: the normaliser among the model's, and its own settings with their defaults.
 NORMALIZER = 3
 SETTINGS = {"map": (2, b""), "dummy_prefix": (3, 1), "drop_extra_spaces": (4, 1), "mark_spaces": (5, 1)}
@@ -145,6 +147,8 @@ class PieceEncoder:
             raise ValueError("the model must mark spaces and spell unknown characters in bytes")
         #: Characters that a piece covers; bytes are set apart, since several make up a character.
         self._size = np.array([0 if inner.is_byte(i) else len(p) for i, p in zip(ids, pieces)])
+        whole_words = not any("▁" in p.lstrip("▁") for p in pieces)  # no piece reaches from one word into the next
+        self._parts = re.compile(PART if whole_words else r"(?s).+").findall
         self._byte = np.array([int(p[3:5], 16) if inner.is_byte(i) else -1 for i, p in zip(ids, pieces)])
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,7 +159,7 @@ class PieceEncoder:
         new, source = self.normalize(text)
         if not new:
             return (np.zeros(0, np.int32),) * 3
-        ids = self._inner.encode(new, return_type="numpy")
+        ids = np.concatenate(self._inner.encode(self._parts(new), return_type="numpy"))
         size, byte = self._size[ids], self._byte[ids]
         goes_on = np.append(byte[1:] & 0xC0 == 0x80, False) & (np.append(byte[1:], -1) >= 0)
         size[(byte >= 0) & ~goes_on] = 1

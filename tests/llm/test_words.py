@@ -137,7 +137,8 @@ PARTS = [" ", "  ", "▁", "a", "the", "é", "漢", "😀", "\n", "ing", ".", "\
 def test_spans_equal_those_of_the_library():
     encode = sentence_pieces.encoder(sentence_pieces._model(None))
     rng = random.Random(1)
-    for text in ["", " ", "a" * 5000, *("".join(rng.choices(PARTS, k=rng.randint(0, 30))) for _ in range(800))]:
+    sizes = [*rng.choices(range(30), k=800), *rng.choices(range(300, 3000), k=50)]
+    for text in ["", " ", "a" * 5000, "a" + " " * 1000 + "b", *("".join(rng.choices(PARTS, k=size)) for size in sizes)]:
         wanted = [(p.id, p.begin, p.end) for p in encode.library.encode(text, return_type="proto").pieces]
         assert list(zip(*(part.tolist() for part in encode(text)))) == wanted
 
