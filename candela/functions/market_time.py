@@ -79,6 +79,11 @@ def market_date(ts, tz: str = DEFAULT_SESSION.market_tz) -> Column:
     return F.date_from_unix_date(F.floor(market_micros(ts, tz) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def week_start(date) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(F.next_day(_col(date), "Monday"), 7).alias("week_start")
+
+
 def market_time_micros(ts, tz: str = DEFAULT_SESSION.market_tz) -> Column:
     """Microseconds after market midnight."""
     return F.pmod(market_micros(ts, tz), F.lit(MICROS_PER_DAY))

@@ -226,11 +226,19 @@ def lookback_indicators(
     window are gathered by a range frame (bounded by the bar grid) and folded
     JVM-side with ``aggregate``; nothing leaves the JVM.
 
-    Adds window_bars, rsi, prev_rsi, macd_line, signal_line, ma_fast, ma_slow
-    and the exact sums used by the crossing tests.
+    Adds the columns of ``indicators_of_closes``.
     """
     span_s = (lookback_minutes - bar_minutes) * 60
     w = Window.partitionBy(key).orderBy(F.unix_seconds("ts")).rangeBetween(-span_s, 0)
+    return indicators_of_closes(bars.withColumn("_closes", F.collect_list("close").over(w)), params)
+
+
+def indicators_of_closes(df: DataFrame, params: IndicatorParams = DEFAULT_INDICATORS) -> DataFrame:
+    """Indicators at the last element of ``_closes``, an array that is a row's whole history; drops the array.
+
+    Adds window_bars, rsi, prev_rsi, macd_line, signal_line, ma_fast, ma_slow
+    and the exact sums used by the crossing tests.
+    """
     p = params.rsi_period
     a_rsi = 1.0 / p
     a_fast, a_slow, a_sig = ema_alpha(params.macd_fast), ema_alpha(params.macd_slow), ema_alpha(params.macd_signal)
@@ -294,8 +302,7 @@ def lookback_indicators(
 
     closes = F.col("_closes")
     out = (
-        bars.withColumn("_closes", F.collect_list("close").over(w))
-        .withColumn("_acc", F.aggregate(closes, zero, step))
+        df.withColumn("_acc", F.aggregate(closes, zero, step))
         .withColumn("window_bars", F.size(closes).cast("long"))
         .withColumn("rsi", F.col("_acc.rsi"))
         .withColumn("prev_rsi", F.col("_acc.prev_rsi"))

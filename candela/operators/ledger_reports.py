@@ -89,3 +89,35 @@ def account_performance(trades: DataFrame) -> DataFrame:
         F.coalesce("_total", F.lit(0.0)).alias("total_pnl"),
         F.greatest(F.coalesce("_dd", F.lit(0.0)), F.lit(0.0)).alias("max_drawdown"),
     )
+
+
+def walk_forward(
+    trades: DataFrame,
+    weeks: DataFrame,
+    oversold_levels: tuple[float, ...],
+    stoploss_pcts: tuple[float, ...],
+    default_oversold: float,
+    default_stoploss: float,
+) -> DataFrame:
+    """Choose the best setting on past weeks for each of ``weeks`` (week_start) but the first.
+
+    ``trades`` has one row per trade: oversold, stoploss_pct, week_start and pnl, null while open. The largest profit
+    over all earlier weeks wins, then the smaller oversold level, then the smaller stop-loss.
+    """
+    grid = [(low, stop) for low in oversold_levels for stop in stoploss_pcts]
+    settings = F.array(*(F.struct(F.lit(low).alias("oversold"), F.lit(stop).alias("stoploss_pct")) for low, stop in grid))
+    key = ["week_start", "oversold", "stoploss_pct"]
+    weekly = trades.groupBy(*key).agg(F.sum("pnl").alias("pnl"), F.count("*").alias("trades"))
+    every = weeks.select("week_start", F.inline(settings)).join(weekly, key, "left").fillna(0, ["pnl", "trades"])
+    before = Window.partitionBy("oversold", "stoploss_pct").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    cents = lambda value: F.round(value, 2) + F.lit(0.0)  # no negative zero
+    past = every.withColumn("train_pnl", cents(F.sum("pnl").over(before))).withColumn("test_pnl", cents("pnl"))
+    is_default = (F.col("oversold") == default_oversold) & (F.col("stoploss_pct") == default_stoploss)
+    best = F.min_by(
+        F.struct("oversold", "stoploss_pct", "train_pnl", "test_pnl", F.col("trades").alias("test_trades")),
+        F.struct(-F.col("train_pnl"), "oversold", "stoploss_pct"),
+    )
+    chosen = past.where("train_pnl IS NOT NULL").groupBy("week_start").agg(
+        best.alias("best"), F.max(F.when(is_default, F.col("test_pnl"))).alias("default_pnl")
+    )
+    return chosen.select("week_start", "best.*", "default_pnl")

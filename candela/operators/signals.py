@@ -16,6 +16,7 @@ from candela.functions.market_time import add_minutes, in_entry_window, market_d
 from candela.functions.trading import BUY_CE, BUY_PE, NONE
 from candela.operators.indicators import (
     indicator_frame,
+    indicators_of_closes,
     lookback_indicators,
     ma_cross_columns,
     rsi_threshold_columns,
@@ -51,10 +52,13 @@ def signal_frame(
     """Indicator frame with the unguarded signal, the markers and the guarded signal."""
     frame = indicator_frame(bars, params, key, spans=spans)
     frame = with_markers(frame.withColumn("signal", confluence_signal(params)))
-    return frame.withColumn(
-        "guarded_signal",
-        F.when(F.col("bar_number") >= params.warmup_bars, F.col("signal")).otherwise(F.lit(NONE)),
-    )
+    return frame.withColumn("guarded_signal", guarded_signal(params, F.col("signal")))
+
+
+def guarded_signal(params: IndicatorParams = DEFAULT_INDICATORS, signal=None):
+    """The signal Column of an indicator frame, ``NONE`` before a series has enough bars."""
+    raw = confluence_signal(params) if signal is None else signal
+    return F.when(F.col("bar_number") >= params.warmup_bars, raw).otherwise(F.lit(NONE))
 
 
 def trade_signals(
@@ -113,6 +117,38 @@ def lookback_signal_frame(
     )
 
 
+def poll_signals(candles: DataFrame, params: IndicatorParams = DEFAULT_INDICATORS, session: SessionParams = DEFAULT_SESSION) -> DataFrame:
+    """The signal that each broker response gave, and what it would have been had its last bar been complete.
+
+    ``candles`` has one row per candle of a response: payload_id, latest_id (of the same response delivered again),
+    underlying, fetched_at, candle_index, ts and close. A response is a history of its own, in the order it lists its
+    candles. The settled close of a bar is the one that the latest response with that bar gives.
+    """
+    version = F.struct("fetched_at", "latest_id", "candle_index")
+    settled = F.max_by("close", version).over(Window.partitionBy("underlying", "ts"))
+    known = candles.withColumn("settled", F.when(F.col("ts").isNull(), F.col("close")).otherwise(settled))
+    listed = F.array_sort(F.collect_list(F.struct("candle_index", "ts", "close", "settled")))
+    polls = known.groupBy("payload_id", "underlying", "fetched_at").agg(listed.alias("listed"))
+    last, closes = F.element_at("listed", -1), F.col("listed.close")
+    repaired = F.concat(F.slice(closes, 1, F.size(closes) - 1), F.array(last["settled"]))
+    both = polls.select(
+        "payload_id", "underlying", "fetched_at", last.alias("last"),
+        F.posexplode(F.array(closes, repaired)).alias("is_settled", "_closes"),
+    )
+    framed = indicators_of_closes(both, params)
+    signal = F.when(F.col("window_bars") >= params.warmup_bars, confluence_signal(params)).otherwise(F.lit(NONE))
+    given, then = (F.max(F.when(F.col("is_settled") == i, F.struct("rsi", signal.alias("signal")))) for i in (0, 1))
+    rows = framed.groupBy("payload_id", "underlying", "fetched_at", "last").agg(
+        F.max("window_bars").alias("candles"), given.alias("given"), then.alias("then")
+    )
+    return rows.select(
+        "payload_id", "underlying", "fetched_at", "candles", F.col("last.ts").alias("bar_ts"),
+        (F.col("fetched_at") < add_minutes("last.ts", session.bar_minutes)).alias("forming"),
+        "last.close", F.col("last.settled").alias("settled_close"), "given.rsi", F.col("then.rsi").alias("settled_rsi"),
+        "given.signal", F.col("then.signal").alias("settled_signal"),
+    )
+
+
 def history_signal_frame(
     bars: DataFrame,
     days: int,

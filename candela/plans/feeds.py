@@ -91,6 +91,19 @@ def candle_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("underlying", "ts", "candle_close", "tick_close", "diff_pct")
 
 
+def poll_signal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal the trading loop computed from each response, against that of the completed bar.
+
+    Copies of a response count as one poll, under the smallest of their ids.
+    """
+    payloads = read_table(spark, data_dir, "candle_payloads")
+    polls = payloads.groupBy("underlying", "fetched_at", "payload").agg(
+        F.min("payload_id").alias("payload_id"), F.max("payload_id").alias("latest_id")
+    )
+    candles = cdl.decode_candles(polls, "latest_id")
+    return sig.poll_signals(candles)
+
+
 # ---- vendor bars --------------------------------------------------------------
 
 

@@ -41,18 +41,22 @@ def usable_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotes_for(
-    spark: SparkSession, data_dir: str, wanted: DataFrame, lateness_minutes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    wanted: DataFrame,
+    lateness_minutes: int | None = None,
+    payloads: DataFrame | None = None,
 ) -> DataFrame:
     """Decoded quotes of the (trading_symbol, trade_date) pairs in ``wanted`` only.
 
     The landed responses are semi-joined to the wanted contract-days before
     any JSON is parsed, so only quotes that can matter are decoded. With
     ``lateness_minutes``, responses received later than that after their
-    quote time are ignored, as the streaming ledger ignores them.
+    quote time are ignored, as the streaming ledger ignores them. ``payloads``
+    replaces the landed responses.
     """
-    raw = read_table(spark, data_dir, "quote_payloads").withColumn(
-        "trade_date", market_date("ts", DEFAULT_SESSION.market_tz)
-    )
+    landed = read_table(spark, data_dir, "quote_payloads") if payloads is None else payloads
+    raw = landed.withColumn("trade_date", market_date("ts", DEFAULT_SESSION.market_tz))
     if lateness_minutes is not None:
         raw = raw.where(
             F.unix_micros("recv_ts") - F.unix_micros("ts") <= F.lit(lateness_minutes * 60_000_000)
@@ -73,7 +77,11 @@ def matched_signals(spark: SparkSession, data_dir: str, signals: DataFrame | Non
 
 
 def priced_signals_and_quotes(
-    spark: SparkSession, data_dir: str, signals: DataFrame | None = None, lateness_minutes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    signals: DataFrame | None = None,
+    lateness_minutes: int | None = None,
+    payloads: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Trade signals with contract and premium, and the decoded quotes of their contract-days.
 
@@ -82,7 +90,7 @@ def priced_signals_and_quotes(
     """
     matched = materialize(matched_signals(spark, data_dir, signals))
     wanted = matched.withColumn("trade_date", market_date("decision_ts", DEFAULT_SESSION.market_tz))
-    q = materialize(quotes_for(spark, data_dir, wanted, lateness_minutes))
+    q = materialize(quotes_for(spark, data_dir, wanted, lateness_minutes, payloads))
     premium = con.asof_premium(matched, q.drop("trade_date")).select("underlying", "ts", "premium")
     return materialize(matched.join(premium, ["underlying", "ts"], "left")), q
 
@@ -119,14 +127,18 @@ def decisions_of(spark: SparkSession, data_dir: str, rows: DataFrame, exit_quote
 
 
 def ledger_decisions(
-    spark: SparkSession, data_dir: str, signals: DataFrame | None = None, lateness_minutes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    signals: DataFrame | None = None,
+    lateness_minutes: int | None = None,
+    payloads: DataFrame | None = None,
 ) -> DataFrame:
     """Every ledger decision (ENTER or the first SKIP gate), checkpointed.
 
     ``signals`` defaults to the trade signals of the full-history chart
-    frame; ``lateness_minutes`` drops late quote responses (see ``quotes_for``).
+    frame; ``lateness_minutes`` and ``payloads`` choose the quote responses (see ``quotes_for``).
     """
-    priced, q = priced_signals_and_quotes(spark, data_dir, signals, lateness_minutes)
+    priced, q = priced_signals_and_quotes(spark, data_dir, signals, lateness_minutes, payloads)
     rows = subscribed_signal_rows(spark, data_dir, priced)
     return decisions_of(spark, data_dir, rows, q.where(F.col("ltp") > 0))
 

@@ -59,11 +59,14 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     return _parsed(payloads).withColumn("reason", candle_defect())
 
 
-def decode_candles(payloads: DataFrame) -> DataFrame:
-    """One row per candle per response, re-delivered responses included; null or NaN closes dropped."""
+def decode_candles(payloads: DataFrame, *kept: str) -> DataFrame:
+    """One row per candle per response, re-delivered responses included; null or NaN closes dropped.
+
+    Columns of ``payloads`` named in ``kept`` come along.
+    """
     ok = classify_payloads(payloads).where(F.col("reason").isNull())
     exploded = ok.select(
-        "payload_id", "underlying", "fetched_at", F.posexplode("_candles").alias("candle_index", "_c")
+        "payload_id", "underlying", "fetched_at", *kept, F.posexplode("_candles").alias("candle_index", "_c")
     )
 
     def element(i: int) -> Column:
@@ -80,6 +83,7 @@ def decode_candles(payloads: DataFrame) -> DataFrame:
         element(3).alias("low"),
         element(4).alias("close"),
         element(5).cast("long").alias("volume"),
+        *kept,
     )
     return out.where(F.col("close").isNotNull() & ~F.isnan("close"))
 
