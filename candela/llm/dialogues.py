@@ -13,6 +13,17 @@ from candela.llm.text import corpus_table
 
 #: Turns per rendered part. Long dialogues give several parts, so no task ever holds a whole one.
 PART_TURNS = 200
+#: What begins and ends a turn. Within a text these lose their bars, so that nobody can end a turn or speak for others.
+MARKS = r"<\|(im_start|im_end)\|>"
+
+
+def _with_standing_instructions(turns: DataFrame) -> DataFrame:
+    """``turns`` with all earlier system turns repeated in each later part of their dialogue."""
+    parts = turns.where("part > 0").select(F.col("conv_id").alias("of"), F.col("part").alias("later")).distinct()
+    instructions = turns.where("role = 'system'")
+    here = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("later") > F.col("part"))
+    repeated = instructions.join(parts, here).select("conv_id", "turn", "role", "text", F.col("later").alias("part"), F.lit(True).alias("repeated"))
+    return turns.withColumn("repeated", F.lit(False)).unionByName(repeated)
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -22,11 +33,13 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     [begin, end) character spans of what the speaker says with its end mark, everything else is masked. A null
     text is an empty turn, equal rows are one turn, and turns at one place follow in order of role and text. Turns
     without a speaker belong to nobody and read as an unnamed user's. A dialogue of system turns alone has no
-    participant and gives no rows.
+    participant and gives no rows. Every later part begins with the system turns before it, which ``n_turns`` leaves out.
     """
-    turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), MARKS, "<$1>")
+    turns = turns.select("conv_id", "turn", "role", text.alias("text")).distinct()
     turns = turns.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns))
     speakers = turns.where("role IS NOT NULL AND role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+    turns = _with_standing_instructions(turns)
     seen = turns.join(speakers.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     named = F.concat(F.lit("user name="), "role")
@@ -37,6 +50,7 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         F.concat(F.lit("<|im_start|>"), title, F.lit("\n")).alias("head"),
         F.concat("text", F.lit("<|im_end|>\n")).alias("body"),
         own.alias("own"),
+        "repeated",
     )
     grouped = seen.groupBy("conv_id", "speaker", "part").agg(F.array_sort(F.collect_list(said)).alias("said"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans"))
@@ -54,7 +68,7 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         "part",
         rendered.alias("text"),
         F.aggregate("said", start, advance)["spans"].alias("learned"),
-        F.size("said").alias("n_turns"),
+        F.size(F.filter("said", lambda t: ~t["repeated"])).alias("n_turns"),
     )
 
 

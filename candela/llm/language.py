@@ -26,7 +26,12 @@ ROWS_PER_LANGUAGE = 1000
 SNIPPET = 512
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any alphabet; fractions and raised digits are none."""
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
 
 
 def windows(text: str) -> np.ndarray:
@@ -115,7 +120,7 @@ class ByteConvNet:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score (mean probability over the text's bytes) of each text."""
-        usable = [bool(t) and _LETTER.search(t) is not None and bool(self.languages) for t in texts]
+        usable = [bool(t) and has_letter(t) and bool(self.languages) for t in texts]
         names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         places = [i for i, u in enumerate(usable) if u]
         at = 0

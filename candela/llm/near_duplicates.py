@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
 from candela.llm.text import corpus_table, stored, words
+from candela.session import ship_package
 
 #: Coordinates per band and number of bands: a pair of similarity 0.8 shares no band with probability 2e-5.
 BAND, BANDS = 6, 36
@@ -206,12 +207,35 @@ def rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", F.size("shingles").alias("n"), F.posexplode(beginning("shingles")).alias("at", "shingle"))
 
 
-def links_between(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """All links (a, b) that join components of ``members`` (id, component, apart), one of the two being ``apart``.
+def _enough(a: str, b: str, percent: int) -> Column:
+    """Whether entries of two sets leave room for a link: they share at most the shingles from their places on."""
+    left = F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at"))
+    return _reaches(left, F.col(f"{a}n"), F.col(f"{b}n"), percent)
 
-    Sets whose first common shingle stands at places i and j share at most the shingles from there on, which must
-    be enough for a link. First every set is compared with the one that has a common shingle earliest, which
-    joins most of a family; then all pairs that are still in different components are.
+
+def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share an entry, one of the two being ``apart``.
+
+    Most sets with a shingle are usually in one component, that of the set which has it earliest. Only the others are
+    paired with all sets, so pairs do not grow with the square of a family that hangs together.
+    """
+    most = F.min_by("component", F.struct("at", "id")).alias("most")
+    mixed = entries.groupBy("shingle").agg(most, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    entries = entries.join(mixed.select("shingle", "most"), "shingle").withColumn("outside", F.col("component") != F.col("most"))
+    parts = F.ceil(F.col("sharing") / PART).cast("int")
+    columns = F.struct("id", "n", "at", "component", "apart", "outside")
+    one = entries.where("outside").select("shingle", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), columns.alias("x"))
+    other = entries.select("shingle", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), columns.alias("y"))
+    wanted = (F.col("x.component") != F.col("y.component")) & (F.col("x.apart") | F.col("y.apart"))
+    once = ~F.col("y.outside") | (F.col("x.id") < F.col("y.id"))
+    pairs = one.join(other, ["shingle", "part"]).where(wanted & once & _enough("x.", "y.", percent))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def family_entries(members: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
+    """The rarest shingles of ``members`` that sets share, in the components that a first comparison leaves; its links and all sets.
+
+    The first comparison is of every set with the one that has a common shingle earliest, which joins most of a family.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -232,10 +256,7 @@ def links_between(members: DataFrame, docs: DataFrame, width: int, percent: int)
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sharing"), earliest).where("sharing > 1")
     entries = stored(entries.join(shared, "shingle"), "shared")
 
-    enough = lambda a, b: _reaches(
-        F.least(F.col(f"{a}n") - F.col(f"{a}at"), F.col(f"{b}n") - F.col(f"{b}at")), F.col(f"{a}n"), F.col(f"{b}n"), percent
-    )
-    stars = entries.where((F.col("first.component") != F.col("component")) & enough("first.", ""))
+    stars = entries.where((F.col("first.component") != F.col("component")) & _enough("first.", "", percent))
     stars = stars.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
     found = stored(_linked_sets(stars, sets, percent), "family-links")
 
@@ -243,16 +264,17 @@ def links_between(members: DataFrame, docs: DataFrame, width: int, percent: int)
     of = members.select("id", "component")
     joins = found.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
     joined = connected_components(joins).toDF("component", "joined")
-    entries = entries.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component"))
-    parts = F.ceil(F.col("sharing") / PART).cast("int")
-    columns = ["id", "n", "at", "component", "apart"]
-    one = entries.where("apart").select("shingle", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), F.struct(*columns).alias("x"))
-    other = entries.select("shingle", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.struct(*columns).alias("y"))
-    pairs = one.join(other, ["shingle", "part"]).where(
-        (F.col("x.component") != F.col("y.component")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id"))) & enough("x.", "y.")
-    )
-    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    return found.union(_linked_sets(pairs, sets, percent))
+    return entries.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component")), (found, sets)
+
+
+def links_between(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """All links (a, b) that join components of ``members`` (id, component, apart), one of the two being ``apart``.
+
+    Sets whose first common shingle stands at places i and j share at most the shingles from there on, which must
+    be enough for a link.
+    """
+    entries, (found, sets) = family_entries(members, docs, width, percent)
+    return found.union(_linked_sets(pairs_across(stored(entries, "joined"), percent), sets, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -262,6 +284,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest doc_id reachable over links, and the document that has it is kept. A null
     text or one without words is linked with nothing. ``doc_id`` is unique; rows without one stay alone.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     every = stored(sketched(docs, width), "sketches")
     filled = every.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.text import corpus_table
+from candela.llm.text import corpus_table, in_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: A space, and the sign that models mark one with; at the end of a text they count alike.
@@ -197,11 +197,11 @@ def encoded(spark: SparkSession, text: Column, model_path: str | None = None) ->
 
     @F.arrow_udf("struct<ids: array<int>, begins: array<int>, ends: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = encoder(model.value)
-        for texts in batches:
+        pieces, nothing = encoder(model.value), (np.zeros(0, np.int32),) * 3
+        for texts in in_slices(batches):
             found = [pieces(t.as_py() or "") for t in texts]
             offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part))) for part in zip(*found)]
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part))) for part in zip(nothing, *found)]
             yield pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])
 
     return encode(text)
@@ -214,7 +214,7 @@ def decoded(spark: SparkSession, ids: Column, model_path: str | None = None) ->
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = encoder(model.value).library
-        for rows in batches:
+        for rows in in_slices(batches):
             yield pa.array([library.decode(r.values.to_pylist()) if len(r) else "" for r in rows], pa.string())
 
     return decode(ids)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,3 +42,12 @@ def words(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often ``body`` uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def in_slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """Arrow batches in slices of some hundred documents, so that a worker holds the results of one slice only."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for i in range(0, max(len(columns[0]), 1), rows):
+            part = tuple(column.slice(i, rows) for column in columns)
+            yield part if isinstance(batch, tuple) else part[0]

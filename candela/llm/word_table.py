@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.llm import tokenizer as tk
-from candela.llm.text import corpus_table, stored
+from candela.llm.text import corpus_table, in_slices, stored
 
 #: Words that every task holds: at most so many, none longer than COMMON_CHARS.
 COMMON_WORDS = 300_000
@@ -57,15 +57,11 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
     definition = spark.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(rows: pa.Array) -> pa.Array:
         key = hash(definition.value)
         if key not in _PIECES:
             _PIECES[key] = IdPieces(definition.value)
-        for rows in batches:
-            yield pa.array(
-                [_PIECES[key].join(_numbers(r)).decode("utf-8", "replace") for r in rows],
-                pa.string(),
-            )
+        return pa.array([_PIECES[key].join(_numbers(r)).decode("utf-8", "replace") for r in rows], pa.string())
 
     return decode(ids)
 
@@ -117,7 +113,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_
     @F.arrow_udf("array<int>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         find, look_up = re.compile(tk.PIECE).findall, known.value.get
-        for texts, places, ids in batches:
+        for texts, places, ids in in_slices(batches):
             rows = []
             for text, at, rare in zip(texts, places, ids):
                 parts = list(map(look_up, find(text.as_py() or "")))

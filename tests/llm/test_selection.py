@@ -35,7 +35,7 @@ def test_language_on_held_out_rows(corpus):
 
 def test_language_of_odd_texts(spark, corpus):
     net = language.train_on(corpus.limit(200))
-    odd = frame(spark, [None, "", "12 !?", "\n", "e", "the of and " * 20_000])
+    odd = frame(spark, [None, "", "12 !?", "½ ²³ ①", "e", "the of and " * 20_000])
     rows = odd.select("doc_id", language.language_of(spark, F.col("text"), net)).toDF("doc_id", "l").orderBy("doc_id").collect()
     assert [r.l.lang_pred == "und" for r in rows] == [True, True, True, True, False, False]
     assert all(0 <= r.l.score <= 1 for r in rows)
@@ -129,6 +129,24 @@ def family_components(texts, width, percent=80):
         root = lower
 
 
+def test_pairs_grow_with_the_size_of_a_family(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for i in range(1000):
+        copy = list(base)
+        for k in range(rng.randint(0, 2)):
+            copy[rng.randrange(len(copy))] = f"own{i}x{k}"
+        copies.append(" ".join(copy))
+    counts = []
+    for n in (500, 1000):
+        docs = frame(spark, copies[:n]).select("doc_id", "text")
+        members = docs.selectExpr("doc_id AS id", "doc_id AS component", "true AS apart")
+        entries, _ = near_duplicates.family_entries(members, docs, 4, 80)
+        counts.append(near_duplicates.pairs_across(entries, 80).count())
+    assert counts[1] <= 3 * max(counts[0], 500)
+
+
 @pytest.mark.parametrize("kind", ["own words behind a template", "edited copies"])
 def test_large_families_equal_brute_force(spark, kind):
     rng = random.Random(5)
