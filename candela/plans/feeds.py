@@ -7,7 +7,7 @@ table write it under the session's output root.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.formatting import format_amount, format_signed_pct, signal_label
@@ -28,7 +28,7 @@ from candela.sources import instruments as ins
 from candela.sources import quotes as quo
 from candela.sources import ticks as tick_src
 from candela.sources import vendor as ven
-from candela.sources.tables import checkpoint_dir, materialize, output_path, read_table, save_table, write_output, write_table
+from candela.sources.tables import materialize, output_path, read_table, save_table, write_output, write_table
 
 # ---- broker candles ---------------------------------------------------------
 
@@ -49,26 +49,37 @@ def candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdl.merge_candle_history(decoded_candles(spark, data_dir)).select(*cdl.HISTORY_COLUMNS)
 
 
-def merge_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert decoded candles into the bar history table keyed by (underlying, ts).
+def upsert_candles(candles: DataFrame, path: str) -> DataFrame:
+    """Merge ``candles`` into the bar history at ``path``, partitioned by market date, and return the table.
 
-    The existing table (if any) and the new candles are merged by the same
-    latest-fetch rule, so replays and re-runs leave the table unchanged. The
-    merge is checkpointed before the table is replaced.
+    The latest fetch wins, whether it is stored or new. Only dates with a new or newer candle are written again.
     """
-    path = output_path(spark, data_dir, "candle_history")
-    fresh = cdl.merge_candle_history(decoded_candles(spark, data_dir))
+    spark = candles.sparkSession
+    fresh = bar_ops.with_trade_date(cdl.merge_candle_history(candles))
     try:
-        existing = spark.read.parquet(path)
+        stored = spark.read.parquet(path).select(*fresh.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        existing = None
-    if existing is not None:
-        fresh = cdl.merge_candle_history(fresh.unionByName(existing.select(*fresh.columns)))
-    checkpoint_dir(spark)
-    merged = fresh.checkpoint(eager=True)
-    return write_table(merged, path).select(*cdl.HISTORY_COLUMNS)
+        return write_table(fresh, path, ["trade_date"])
+    fresh = materialize(fresh)
+    stored = stored.where(_on_dates_of(fresh))
+    merged = materialize(bar_ops.with_trade_date(cdl.merge_candle_history(fresh.unionByName(stored))))
+    save_table(merged.where(_on_dates_of(merged.subtract(stored))), path, ["trade_date"], dynamic=True)
+    return spark.read.parquet(path)
+
+
+def _on_dates_of(rows: DataFrame) -> Column:
+    """Whether a row is of one of the market dates in ``rows``, as a filter that prunes partitions."""
+    dates = [r["trade_date"] for r in rows.select("trade_date").distinct().collect()]
+    known = F.col("trade_date").isin([d for d in dates if d is not None])
+    return known | F.col("trade_date").isNull() if None in dates else known
+
+
+def merge_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert decoded candles into the bar history table keyed by (underlying, ts); a replay changes nothing."""
+    path = output_path(spark, data_dir, "candle_history")
+    return upsert_candles(decoded_candles(spark, data_dir), path).select(*cdl.HISTORY_COLUMNS)
 
 
 def market_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +243,19 @@ def session_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lookback(spark: SparkSession, data_dir: str, as_of: str = "2026-03-10 11:00:00") -> DataFrame:
-    """Bars of every underlying in the lookback window ending at ``as_of`` (market time)."""
+    """Bars of every underlying in the lookback window ending at ``as_of`` (market time).
+
+    The window's prints are read in two steps. The first finds their range of ``seq``; the second reads that range
+    only, which holds every copy of each print, also those that carry another time. Since ``seq`` grows with time,
+    the range is little more than the window.
+    """
     end = F.convert_timezone(F.lit(DEFAULT_SESSION.market_tz), F.lit("UTC"), F.lit(as_of).cast("timestamp_ntz"))
     end_ts = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), end))
     start_ts = F.timestamp_add("MINUTE", F.lit(-DEFAULT_SESSION.lookback_minutes), end_ts)
-    bars = session_bars(spark, data_dir)
+    last_bar_ends = F.timestamp_add("MINUTE", F.lit(DEFAULT_SESSION.bar_minutes), end_ts)
+    ticks = read_table(spark, data_dir, "ticks")
+    first, last = ticks.where((F.col("ts") >= start_ts) & (F.col("ts") < last_bar_ends)).agg(F.min("seq"), F.max("seq")).first()
+    bars = bar_ops.bars_from_ticks(tick_src.clean_ticks(ticks.where(F.col("seq").between(first, last))))
     return bars.where((F.col("ts") >= start_ts) & (F.col("ts") <= end_ts)).select(*bar_ops.BAR_COLUMNS)
 
 

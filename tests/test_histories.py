@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from candela.operators import signals as sig
 from candela.params import SHORT_INDICATORS
 from candela.plans import feeds, market
+from candela.sources import candles as cdl
 from candela.sources.tables import output_path
 
 from tests.helpers import START, bars_frame
@@ -55,3 +58,34 @@ def test_late_ticks_leave_a_whole_bar_table(spark, tiny, odd):
         spark.read.parquet(f"{path}-spoiled").write.mode("overwrite").partitionBy("trade_date").parquet(path)
         assert feeds.late_tick_repairs(spark, data).count() == repaired.count() > 0
         assert {tuple(r) for r in spark.read.parquet(path).drop("trade_date").collect()} == expected
+
+
+def _files(path: str) -> dict[str, set[str]]:
+    return {day: set(os.listdir(f"{path}/{day}")) for day in os.listdir(path) if day.startswith("trade_date=")}
+
+
+def test_new_candles_rewrite_their_own_dates_only(spark, odd):
+    path = f"{tempfile.mkdtemp(prefix='candela-history-')}/candles"
+    every = feeds.decoded_candles(spark, odd)
+    feeds.upsert_candles(every, path)
+    before = _files(path)
+    assert len(before) > 2
+    feeds.upsert_candles(every, path)
+    assert _files(path) == before  # a replay has no news
+    day = F.col("ts").between(dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 10, 18))
+    later = every.where(day).withColumn("close", F.col("close") + 1).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 9 DAYS"))
+    stale = every.where(~day).withColumn("close", F.lit(0.0)).withColumn("fetched_at", F.expr("fetched_at - INTERVAL 9 DAYS"))
+    table = feeds.upsert_candles(later.union(stale), path)
+    after = _files(path)
+    assert [d for d in before if after[d] != before[d]] == ["trade_date=2026-03-10"] and len(after) == len(before)
+    expected = cdl.merge_candle_history(every.union(later)).select(*cdl.HISTORY_COLUMNS)
+    assert {tuple(r) for r in table.select(*cdl.HISTORY_COLUMNS).collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_lookback_scan_equals_the_bars_of_its_window(spark, odd):
+    bars = market.session_bars(spark, odd).drop("tick_count").cache()
+    for as_of, found in (("2026-03-10 11:00:00", True), ("2026-03-19 15:29:59", True), ("2020-01-01 00:00:00", False)):
+        end = dt.datetime.fromisoformat(as_of) - dt.timedelta(hours=5, minutes=30)
+        window = {tuple(r) for r in bars.where(F.col("ts").between(end - dt.timedelta(minutes=360), end)).collect()}
+        assert {tuple(r) for r in feeds.scan_lookback(spark, odd, as_of).collect()} == window
+        assert bool(window) == found
