@@ -46,6 +46,30 @@ def latest_at_or_before(
     ``probe_keys`` must identify a probe row. Returns the probe keys with
     ``quote_ts`` and ``quote_ltp`` (null when there is none).
     """
+    return _nearest(probes, quotes, probe_keys, at, symbol, day, bucket_micros, later=False)
+
+
+def first_after(
+    probes: DataFrame,
+    quotes: DataFrame,
+    probe_keys: list[str],
+    at: str,
+    symbol: str = "trading_symbol",
+    day: str = "trade_date",
+    bucket_micros: int = BUCKET_MICROS,
+) -> DataFrame:
+    """For each probe, the first quote of its symbol and day with ``ts > probe[at]``.
+
+    Among quotes at one ts the earliest recv_ts, then the smallest ltp wins;
+    keys and columns are those of ``latest_at_or_before``.
+    """
+    return _nearest(probes, quotes, probe_keys, at, symbol, day, bucket_micros, later=True)
+
+
+def _nearest(
+    probes: DataFrame, quotes: DataFrame, probe_keys: list[str], at: str, symbol: str, day: str, bucket_micros: int, later: bool
+) -> DataFrame:
+    nearest = F.min_by if later else F.max_by
     order = F.struct("ts", "recv_ts", "ltp")
     q = quotes.select(symbol, day, "ts", "recv_ts", "ltp").withColumn("_b", _bucket(F.col("ts"), bucket_micros))
     keys = [f"_k{i}" for i in range(len(probe_keys))]
@@ -57,22 +81,22 @@ def latest_at_or_before(
     own = (
         p.withColumnRenamed("_pb", "_b")
         .join(q, [symbol, day, "_b"], "inner")
-        .where(F.col("ts") <= F.col("_at"))
+        .where(F.col("ts") > F.col("_at") if later else F.col("ts") <= F.col("_at"))
         .groupBy(*keys)
-        .agg(F.max_by(F.struct("ts", "ltp"), order).alias("_own"))
+        .agg(nearest(F.struct("ts", "ltp"), order).alias("_own"))
     )
-    summary = q.groupBy(symbol, day, "_b").agg(F.max_by(F.struct("ts", "ltp"), order).alias("_last"))
-    earlier = (
+    summary = q.groupBy(symbol, day, "_b").agg(nearest(F.struct("ts", "ltp"), order).alias("_edge"))
+    beyond = (
         p.join(summary, [symbol, day], "inner")
-        .where(F.col("_b") < F.col("_pb"))
+        .where(F.col("_b") > F.col("_pb") if later else F.col("_b") < F.col("_pb"))
         .groupBy(*keys)
-        .agg(F.max_by("_last", "_b").alias("_prev"))
+        .agg(nearest("_edge", "_b").alias("_other"))
     )
-    best = F.coalesce(F.col("_own"), F.col("_prev"))
+    best = F.coalesce(F.col("_own"), F.col("_other"))
     return (
         p.select(*keys)
         .join(own, keys, "left")
-        .join(earlier, keys, "left")
+        .join(beyond, keys, "left")
         .select(
             *[F.col(k).alias(c) for c, k in zip(probe_keys, keys)],
             best["ts"].alias("quote_ts"),

@@ -8,10 +8,12 @@ landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.market_time import bar_start, in_session, market_date
+from candela.functions.market_time import add_minutes, bar_start, in_session, market_date
 from candela.params import DEFAULT_SESSION, SessionParams
 
 BAR_COLUMNS = ["underlying", "ts", "open", "high", "low", "close", "volume"]
@@ -54,3 +56,24 @@ def bars_from_ticks(clean: DataFrame, session: SessionParams = DEFAULT_SESSION)
 
 def with_trade_date(df: DataFrame, ts: str = "ts", session: SessionParams = DEFAULT_SESSION) -> DataFrame:
     return df.withColumn("trade_date", market_date(ts, session.market_tz))
+
+
+def unified_bars(candles: DataFrame, tick_bars: DataFrame, vendor: DataFrame, session: SessionParams = DEFAULT_SESSION) -> DataFrame:
+    """One bar per (underlying, ts) that any source has, taken whole from the best one, within the exchange session.
+
+    A broker candle comes first if it was fetched after its bar had ended (``BROKER``), then bars built from ticks
+    (``TICKS``), then the chart vendor's (``VENDOR``), last a candle that was still forming (``FORMING``). ``sources``
+    counts the sources that have the bar.
+    """
+    complete = F.coalesce(F.col("fetched_at") >= add_minutes("ts", session.bar_minutes), F.lit(False))
+    ranked = [
+        (candles, F.when(complete, 0).otherwise(3)),
+        (tick_bars, F.lit(1)),
+        (vendor, F.lit(2)),
+    ]
+    rows = reduce(DataFrame.unionByName, [bars.select(*BAR_COLUMNS, rank.alias("rank")) for bars, rank in ranked])
+    rows = rows.where(in_session("ts", session) & (bar_start("ts", session) == F.col("ts")))
+    best = F.min_by(F.struct(*BAR_COLUMNS[2:], "rank"), "rank").alias("best")
+    chosen = rows.groupBy("underlying", "ts").agg(best, F.count("*").alias("sources")).select("underlying", "ts", "best.*", "sources")
+    names = F.array(*[F.lit(name) for name in ("BROKER", "TICKS", "VENDOR", "FORMING")])
+    return chosen.withColumn("source", names[F.col("rank")]).drop("rank")

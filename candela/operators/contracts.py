@@ -93,7 +93,7 @@ def select_atm_contract(
         "lot_size",
         "expiry_date",
     )
-    keys = ["underlying", "ts"]
+    keys = ["underlying", "ts", "option_type"]
     cand = (
         sig.select("underlying", "ts", "option_type", F.col("atm_strike").cast("double").alias("_strike"), "_day")
         .join(opts, ["underlying", "option_type", "_strike"], "inner")

@@ -6,9 +6,11 @@ limits matter, the accounts' resolved risk settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.operators.asof import first_after, latest_at_or_before
+
 
 def _exit_order(*keys: str):
     return Window.partitionBy(*keys).orderBy("exit_ts", "underlying").rowsBetween(Window.unboundedPreceding, 0)
@@ -121,3 +123,40 @@ def walk_forward(
         best.alias("best"), F.max(F.when(is_default, F.col("test_pnl"))).alias("default_pnl")
     )
     return chosen.select("week_start", "best.*", "default_pnl")
+
+
+def profit_breakdown(trades: DataFrame, contracts: DataFrame, ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Closed trades with their profit split into the underlying's move and lost time value, and the cost of real fills.
+
+    ``contracts`` has the chosen contract per underlying and decision_ts, ``ticks`` the clean prints and ``quotes`` the
+    usable quotes, both with trade_date. The underlying's price is its latest print of the day at that moment. A market
+    order would have been filled at the contract's first quote after it; ``slippage_pnl`` is what that changes, null
+    if the day has no such quote.
+    """
+    closed = trades.where(F.col("exit_ts").isNotNull())
+    chosen = contracts.select("underlying", F.col("decision_ts").alias("entry_ts"), "option_type", "atm_strike", "expiry_date")
+    out = closed.join(chosen, ["underlying", "entry_ts"], "left")
+    prints = ticks.select("underlying", "trade_date", "ts", F.col("seq").alias("recv_ts"), F.col("price").alias("ltp"))
+    # Accounts that took the same signal share their moments.
+    for side in ("entry", "exit"):
+        for name, symbol, rows, find in (
+            ("spot", "underlying", prints, latest_at_or_before),
+            ("fill", "trading_symbol", quotes, first_after),
+        ):
+            key = [symbol, "trade_date", f"{side}_ts"]
+            found = find(closed.select(*key).distinct(), rows, key, key[-1], symbol=symbol)
+            out = out.join(found.select(*key, F.col("quote_ltp").alias(f"{side}_{name}")), key, "left")
+
+    def intrinsic(spot: str) -> Column:
+        above = F.col(spot) - F.col("atm_strike")
+        return F.when(F.col(spot).isNotNull(), F.greatest(F.when(F.col("option_type") == "CE", above).otherwise(-above), F.lit(0.0)))
+
+    moved = (intrinsic("exit_spot") - intrinsic("entry_spot")) * F.col("qty")
+    return out.withColumn("intrinsic_pnl", moved).select(
+        "account_id", "trade_date", "underlying", "trading_symbol", "entry_ts", "exit_ts", "reason",
+        F.datediff("expiry_date", "trade_date").cast("long").alias("days_to_expiry"),
+        "entry_spot", "exit_spot", "pnl", "intrinsic_pnl",
+        (F.col("pnl") - F.col("intrinsic_pnl")).alias("time_value_pnl"),
+        "entry_fill", "exit_fill",
+        ((F.col("exit_fill") - F.col("entry_fill")) * F.col("qty") - F.col("pnl")).alias("slippage_pnl"),
+    )

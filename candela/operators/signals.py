@@ -9,7 +9,11 @@ bars (the warm-up guard) and only after the bar has closed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.market_time import add_minutes, in_entry_window, market_date
@@ -24,18 +28,50 @@ from candela.operators.indicators import (
 from candela.params import DEFAULT_INDICATORS, DEFAULT_SESSION, IndicatorParams, SessionParams
 
 
-def confluence_signal(params: IndicatorParams = DEFAULT_INDICATORS):
-    """The signal Column of a frame with rsi, prev_rsi, macd_line, signal_line and MA sums."""
-    up_rsi, down_rsi = rsi_threshold_columns(params)
+def signal_conditions(params: IndicatorParams = DEFAULT_INDICATORS) -> dict[str, tuple[Column, Column]]:
+    """The conditions of a call signal, each with its mirror image for puts: RSI (R), MACD (M) and moving averages (A).
+
+    They read a frame with rsi, prev_rsi, macd_line, signal_line and the MA sums; a missing value gives false.
+    """
     cross_up, cross_down = ma_cross_columns(params.ma_fast, params.ma_slow)
+    holds = lambda test: F.coalesce(test, F.lit(False))
     macd, sig = F.col("macd_line"), F.col("signal_line")
-    fast_above = F.coalesce(F.col("ma_fast") > F.col("ma_slow"), F.lit(False))
-    fast_below = F.coalesce(F.col("ma_fast") < F.col("ma_slow"), F.lit(False))
-    bull = up_rsi & F.coalesce(macd > sig, F.lit(False)) & fast_above & cross_up
-    bear = down_rsi & F.coalesce(macd < sig, F.lit(False)) & fast_below & cross_down
+    fast, slow = F.col("ma_fast"), F.col("ma_slow")
+    return {
+        "R": rsi_threshold_columns(params),
+        "M": (holds(macd > sig), holds(macd < sig)),
+        "A": (holds(fast > slow) & cross_up, holds(fast < slow) & cross_down),
+    }
+
+
+def confluence_signal(params: IndicatorParams = DEFAULT_INDICATORS):
+    """The signal Column of an indicator frame: all three conditions at once."""
+    bull, bear = (reduce(and_, side) for side in zip(*signal_conditions(params).values()))
     return F.when(bull, F.lit(BUY_CE)).when(bear, F.lit(BUY_PE)).otherwise(F.lit(NONE))
 
 
+#: Every choice of one, two or three conditions.
+CONDITION_SETS = ["".join(names) for size in (1, 2, 3) for names in combinations("RMA", size)]
+
+
+def rule_signals(
+    frame: DataFrame, params: IndicatorParams = DEFAULT_INDICATORS, session: SessionParams = DEFAULT_SESSION
+) -> DataFrame:
+    """Signals after the warm-up if only some conditions were demanded; columns of ``trade_signals`` and ``rules``.
+
+    ``rules`` lists the condition sets that give the signal. A bar can have a call by one rule and a put by another.
+    """
+    conditions = signal_conditions(params)
+    sides = []
+    for side, name in enumerate((BUY_CE, BUY_PE)):
+        met = [F.when(reduce(and_, [conditions[c][side] for c in rule]), F.lit(rule)) for rule in CONDITION_SETS]
+        sides.append(F.struct(F.lit(name).alias("signal"), F.array_compact(F.array(*met)).alias("rules")))
+    rows = frame.where(F.col("bar_number") >= params.warmup_bars).select(
+        "underlying", "ts", add_minutes("ts", session.bar_minutes).alias("decision_ts"), F.col("close").alias("spot"), F.inline(F.array(*sides))
+    )
+    return rows.where(F.size("rules") > 0)
+
+
 def with_markers(df: DataFrame) -> DataFrame:
     """signal_bull / signal_bear: the close on call / put signal bars, else null."""
     return df.withColumn(
