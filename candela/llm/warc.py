@@ -4,6 +4,9 @@ A record's length stands in its header, but a task that starts in the middle of
 header begins, and a payload may hold text that looks like one. So every place that looks like a record start
 is a candidate that names its successor: the place where the record ends by its own header. Only candidates on
 the chain from the start of the file are records; pointer jumping finds them in a logarithmic number of rounds.
+
+What payloads are joined with is stored first. Its size is then known when the join is planned: Spark broadcasts it
+if it is small, so that no payload is shuffled, and shuffles both sides if it is not.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.text import corpus_table
+from candela.llm.text import corpus_table, stored
 from candela.sources.tables import materialize, output_path
 
 MAGIC = "WARC/1."
@@ -44,7 +47,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
     pages = pages.withColumn("bytes", F.octet_length("payload"))
     repeated = pages.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
     repeated = repeated.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = pages.join(repeated, "digest", "left")
+    marked = pages.join(stored(repeated, "repeated-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     body = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP_HEAD), "payload"))
     record = F.concat(
@@ -98,6 +101,7 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     blocks = rows.groupBy("file", "block").agg(F.sum(F.octet_length("raw") + step).alias("size"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins = blocks.select("file", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("begin"))
+    begins = stored(begins, "archive-blocks")
     position = F.col("begin") + F.col("inside")
     first = position == 0
     return placed.join(begins, ["file", "block"]).select(
@@ -151,7 +155,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "owner", F.last(F.when(F.col("reached"), F.col("offset")), ignorenulls=True).over(in_file)
     )
     # False candidates, and records that one of them cut short: few, unless the archive is full of archives.
-    pieces = materialize(owned.where("reached IS NULL OR NOT whole").select("file", "offset", "owner"))
+    pieces = stored(owned.where("reached IS NULL OR NOT whole").select("file", "offset", "owner"), "record-pieces")
     intact = found.join(pieces, ["file", "offset"], "left_anti").select("file", "offset", "raw")
     parts = F.array_sort(F.collect_list(F.struct("offset", F.hex("raw").alias("raw"))))
     joined = found.join(pieces, ["file", "offset"]).groupBy("file", "owner").agg(parts.alias("parts"))
