@@ -9,7 +9,7 @@ the text is in tokens, how long any prefix is, and where to cut for a budget, wi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm import tokenizer as tk
+from candela.llm.prefix_steps import PrefixSteps, spread
 from candela.llm.text import corpus_table
 
 CONTEXT = 512
+#: Plain words of up to so many characters are counted side by side.
+WORD_CHARS = 60
 #: Words share beginnings; the last token of each beginning of at most so many bytes is remembered.
 HEAD = 16
 
@@ -31,7 +34,11 @@ class PrefixCounter:
     def __init__(self, definition: str):
         self._tokenizer = tk.load(definition)
         self._split, self._merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
-        self._vocab = set(self._tokenizer.get_vocab(with_added_tokens=False))
+        vocab = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._vocab = set(vocab)
+        names, alphabet = {i: t for t, i in vocab.items()}, {c: b for b, c in tk.byte_alphabet().items()}
+        tokens = {bytes(map(alphabet.__getitem__, t)): i for t, i in vocab.items() if alphabet.keys() >= set(t)}
+        self._steps = PrefixSteps(tokens, lambda left, right: self._adjacent(names[left], names[right]))
         self._longest = max(map(len, self._vocab))
         self._pairs: dict[tuple[str, str], bool] = {}
         self._heads: dict[str, int] = {}
@@ -87,7 +94,7 @@ class PrefixCounter:
     def _plain(self, text: str) -> list[int]:
         """Counts at every character prefix of a text without special strings."""
         by_byte: list[int] = []
-        for unit in tk.merge_units(text) or [unit for unit, _ in self._split(text)]:
+        for unit, _ in self._split(text):
             counts = self._merge_unit(unit)
             if unit in ("'re", "'ve", "'ll"):
                 counts[1] = 2  # cut after its first letter, a contraction is an apostrophe and a letter
@@ -124,25 +131,49 @@ class PrefixCounter:
         return out
 
 
+    def _plain_words(self, words: list[str], endings: list[int]) -> np.ndarray:
+        """Counts at every character prefix of words that end with so many punctuation marks, end to end."""
+        text = np.frombuffer("".join(words).encode(), np.uint8)
+        chars = np.flatnonzero(text & 0xC0 != 0x80)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        begins = chars[np.cumsum(lengths) - lengths]
+        marks = np.append(begins[1:], len(text)) - endings
+        sizes = np.stack([marks - begins, endings], axis=1).ravel()
+        counts = self._steps.counts(text, np.stack([begins, marks], axis=1).ravel(), sizes)
+        before = np.stack([np.zeros_like(marks), counts[marks - 1]], axis=1).ravel()
+        return (counts + np.repeat(before, sizes))[np.append(chars[1:], len(text)) - 1]
+
+    def counts_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Counts at every character prefix of each piece, end to end, and the characters of each."""
+        endings = [None if len(p) > WORD_CHARS or self._special.search(p) else tk.plain_ending(p) for p in pieces]
+        plain = np.array([e is not None for e in endings], bool)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        begins = np.cumsum(sizes) - sizes
+        out = np.zeros(int(sizes.sum()), np.int32)
+        if plain.any():
+            words = [p for p, e in zip(pieces, endings) if e is not None]
+            out[spread(begins[plain], sizes[plain])] = self._plain_words(words, [e for e in endings if e is not None])
+        for i in np.flatnonzero(~plain):
+            out[begins[i] : begins[i] + sizes[i]] = self.counts(pieces[i])
+        return out, sizes
+
+
 _COUNTERS: dict[int, tk.PieceTable] = {}
 
 
 def _table(definition: str) -> tk.PieceTable:
     key = hash(definition)
     if key not in _COUNTERS:
-        counter = PrefixCounter(definition)
-        _COUNTERS[key] = tk.PieceTable(lambda pieces: [counter.counts(p) for p in pieces], 600_000)
+        _COUNTERS[key] = tk.PieceTable(PrefixCounter(definition).counts_of, 600_000)
     return _COUNTERS[key]
 
 
-def text_prefix_counts(table: tk.PieceTable, text: str | None) -> np.ndarray:
-    """Element ``i`` is the number of tokens in the first ``i`` characters."""
-    if not text:
-        return np.zeros(1, np.int32)
-    counts, begins, sizes = table.lay_out(text)
-    totals = counts[begins + sizes - 1]
-    counts += np.repeat((np.cumsum(totals) - totals).astype(np.int32), sizes)
-    return np.concatenate([np.zeros(1, np.int32), counts])
+def text_prefix_counts(table: tk.PieceTable, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Per text, an array whose element ``i`` is the number of tokens in the first ``i`` characters."""
+    for counts, begins, sizes in table.lay_out(text or "" for text in texts):
+        totals = counts[begins + sizes - 1]
+        counts += np.repeat((np.cumsum(totals) - totals).astype(np.int32), sizes)
+        yield np.concatenate([np.zeros(1, np.int32), counts])
 
 
 def prefix_token_counts(spark: SparkSession, text: Column, tokenizer_path: str | None = None) -> Column:
@@ -157,7 +188,7 @@ def prefix_token_counts(spark: SparkSession, text: Column, tokenizer_path: str |
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(definition.value)
         for texts in batches:
-            rows = [text_prefix_counts(table, t.as_py()) for t in texts]
+            rows = list(text_prefix_counts(table, (t.as_py() for t in texts)))
             offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
             flat = np.concatenate(rows) if rows else np.zeros(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))

@@ -9,10 +9,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
+from candela.llm.prefix_steps import spread
+
 #: Characters of the Unicode property White_Space, which is what the tokenizer's pattern calls a space.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: The same pattern works in Python and in Java regular expressions.
@@ -60,17 +62,14 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-_BYTES = byte_alphabet()
 #: Most pieces: Latin letters with at most one space before and plain punctuation behind.
 _PLAIN = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,:;!?|*$%&#()]*)").fullmatch
 
 
-def merge_units(piece: str) -> list[str] | None:
-    """The stretches of a plain piece that the tokenizer merges within, in its byte alphabet; None for others."""
+def plain_ending(piece: str) -> int | None:
+    """Punctuation marks at the end of a plain piece, which the tokenizer splits before them only; None for others."""
     found = _PLAIN(piece)
-    if found and piece.isascii():  # only the space has another sign
-        return [u.replace(" ", _BYTES[32]) for u in found.groups() if u]
-    return found and [u.encode().decode("latin-1").translate(_BYTES) for u in found.groups() if u]
+    return found and len(piece) - found.start(2)
 
 
 def _byte_ranks(spec: dict) -> dict[bytes, int] | None:
@@ -126,11 +125,15 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
 class PieceTable:
     """An integer array per distinct piece, computed on first sight, and the arrays of texts from it.
 
-    The table starts afresh when it holds ``limit`` pieces or ``8 * limit`` numbers, so a worker's memory
+    ``compute`` gets the new pieces of some hundred texts at once and returns their numbers end to end and how many
+    each has. The table starts afresh when it holds ``limit`` pieces or ``8 * limit`` numbers, so a worker's memory
     stays bounded; results do not depend on it.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[Sequence[int]]], limit: int = 600_000):
+    #: Characters of the texts that are split at a time; a longer text is split alone.
+    PART = 1_000_000
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
         self._find = re.compile(PIECE).findall
         self._compute = compute
         self._limit = limit
@@ -144,9 +147,8 @@ class PieceTable:
         self._used = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        arrays = self._compute(pieces)
-        sizes = np.fromiter(map(len, arrays), np.int64, len(arrays))
-        first, end = len(self._index), self._used + int(sizes.sum())
+        values, sizes = self._compute(pieces)
+        first, end = len(self._index), self._used + len(values)
         while first + len(pieces) > len(self._start):
             self._start = np.concatenate([self._start, np.zeros_like(self._start)])
             self._size = np.concatenate([self._size, np.zeros_like(self._size)])
@@ -154,22 +156,28 @@ class PieceTable:
             self._values = np.concatenate([self._values, np.zeros_like(self._values)])
         self._start[first : first + len(pieces)] = self._used + np.cumsum(sizes) - sizes
         self._size[first : first + len(pieces)] = sizes
-        self._values[self._used : end] = [v for a in arrays for v in a]
+        self._values[self._used : end] = values
         self._index.update(zip(pieces, range(first, first + len(pieces))))
         self._used = end
 
-    def lay_out(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All numbers of a text's pieces end to end, where each piece's begin, and how many each has."""
-        pieces = self._find(text)
+    def lay_out(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per text, all numbers of its pieces end to end, where each piece's begin, and how many each has."""
+        part, size = [], 0
+        for text in texts:
+            if part and size + len(text) > self.PART:
+                yield from self._lay_out(part)
+                part, size = [], 0
+            part.append(text)
+            size += len(text)
+        yield from self._lay_out(part)
+
+    def _lay_out(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         if len(self._index) > self._limit or self._used > 8 * self._limit:
             self._clear()
-        rows = list(map(self._index.get, pieces))
-        if None in rows:
-            self._learn(list(dict.fromkeys(p for p, r in zip(pieces, rows) if r is None)))
-            rows = list(map(self._index.get, pieces))
-        rows = np.array(rows, np.int64)
-        sizes = self._size[rows]
-        begins = np.cumsum(sizes) - sizes
-        take = np.repeat(self._start[rows] - begins, sizes)
-        take += np.arange(len(take))
-        return self._values[take], begins, sizes
+        split = [self._find(text) for text in texts]
+        if new := set().union(*split).difference(self._index):
+            self._learn(list(new))
+        for pieces in split:
+            rows = np.fromiter(map(self._index.__getitem__, pieces), np.int64, len(pieces))
+            sizes = self._size[rows]
+            yield self._values[spread(self._start[rows], sizes)], np.cumsum(sizes) - sizes, sizes

@@ -31,8 +31,9 @@ class IdPieces:
 
     def __init__(self, definition: str):
         alphabet = {c: b for b, c in tk.byte_alphabet().items()}
-        special = {t["id"]: t["content"].encode() for t in json.loads(definition).get("added_tokens") or []}
-        vocab = {i: bytes(map(alphabet.get, t)) for t, i in tk.load(definition).get_vocab(False).items()} | special
+        spec = json.loads(definition)
+        special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens") or []}
+        vocab = {i: t.encode() if i in special else bytes(map(alphabet.get, t)) for t, i in spec["model"]["vocab"].items()} | special
         pieces = [vocab.get(i, b"") for i in range(max(vocab) + 1)]
         self._size = np.array([len(p) for p in pieces])
         self._start = np.cumsum(self._size) - self._size

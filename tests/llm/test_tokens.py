@@ -44,10 +44,12 @@ def test_encoder_gives_the_ids_of_the_tokenizer(reference):
 
 def test_every_prefix_is_counted_exactly(reference):
     table = token_counts._table(tokenizer.tokenizer_json())
-    for text in odd_texts():
-        if text and len(text) < 200:
-            wanted = [len(ids_of(reference, text[:i])) for i in range(len(text) + 1)]
-            assert token_counts.text_prefix_counts(table, text).tolist() == wanted
+    rng = random.Random(7)
+    made_up = ["".join(rng.choices("etaoinshrdluéßÅ", k=rng.randint(1, 24))) + rng.choice(["", ",", "!?", "...", "%)"]) for _ in range(600)]
+    texts = [*odd_texts(), *(" ".join(made_up[i : i + 10]) for i in range(0, 600, 10)), "x" * 59, "y" * 61 + "!"]
+    for text, counts in zip(texts, token_counts.text_prefix_counts(table, texts), strict=True):
+        if len(text or "") < 300:
+            assert counts.tolist() == [len(ids_of(reference, (text or "")[:i])) for i in range(len(text or "") + 1)]
 
 
 def test_prefix_questions(spark, docs, reference):
