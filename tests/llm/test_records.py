@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import random
 
 import corpus_pipeline
 from candela.llm import dialogues, url_lists, warc
@@ -77,6 +78,27 @@ def test_lists_hold_as_of_the_fetch(spark):
     assert url_lists.filter_captures(frame, entries.limit(0)).where("kept").count() == len(captures)
 
 
+def test_lists_equal_a_search_of_all_entries(spark):
+    rng = random.Random(3)  # made-up domains, several changes of each
+    domains = ["a.org", "b.a.org", "c.b.a.org", "ba.org", "org", "b.org", "x.b.org"]
+    day = lambda: dt.datetime(2025, 1, rng.randint(1, 28))
+    changes = [(rng.choice(domains), rng.choice(["adult", "spam"]), rng.choice(["add", "remove"]), day()) for _ in range(60)]
+    captures = [(i, f"http://{rng.choice(domains)}/{i}", day()) for i in range(300)]
+    entries = spark.createDataFrame(changes, "domain string, list string, action string, changed_at timestamp")
+    rows = url_lists.filter_captures(spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp"), entries).collect()
+    assert len(rows) == len(captures)
+
+    def blocking(host, at):
+        for domain in domains:
+            for name in ("adult", "spam"):
+                past = [(when, action) for d, n, action, when in changes if (d, n) == (domain, name) and when <= at]
+                if f".{host}".endswith(f".{domain}") and past and max(past)[1] == "add":
+                    yield name
+
+    assert all(r.blocked_by == sorted(set(blocking(r.host, r.fetched_at))) for r in rows)
+    assert {len(r.blocked_by) for r in rows} == {0, 1, 2}
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # Made-up turns.
     turns = [
