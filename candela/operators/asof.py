@@ -148,8 +148,8 @@ def first_exit_trigger(
         .withColumn("_b", _bucket(F.col("ts"), bucket_micros))
         .withColumn("_sq", at_or_after_square_off("ts", session))
     )
-    # Only contract-days with an entry are searched.
-    q = q.join(e.select(symbol, day).distinct(), [symbol, day], "left_semi")
+    # The entries choose their contract-days in the joins below. Choosing them here would have a task sort, sum up and join
+    # the same quotes, and hold all three in memory at once.
     summary = q.groupBy(symbol, day, "_b").agg(
         F.min("ltp").alias("_lo"), F.max("ltp").alias("_hi"), F.max("_sq").alias("_any_sq")
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from candela.plans import backtest, feeds, market, trading
+from candela.sources import schemas
 
 
 def _plan(df) -> str:
@@ -49,3 +52,11 @@ def test_small_dimension_joins_become_broadcast_at_runtime(spark, tiny):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "BroadcastHashJoin" in final
+
+
+@pytest.mark.parametrize("job", [trading.first_exit])
+def test_exit_search_sums_up_quotes_before_any_join(spark, tmp_path, job):
+    at = dt.datetime(2026, 3, 2, 5, 0)  # one made-up quote
+    for name, rows in {"quote_payloads": [("A-CE", at, '{"NSE_A-CE": 10.0}', at)], "instruments": []}.items():
+        spark.createDataFrame(rows, schemas.DECLARED[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert "LeftSemi" not in _plan(job(spark, str(tmp_path)))
