@@ -54,7 +54,7 @@ def test_small_dimension_joins_become_broadcast_at_runtime(spark, tiny):
     assert "BroadcastHashJoin" in final
 
 
-@pytest.mark.parametrize("job", [trading.first_exit])
+@pytest.mark.parametrize("job", [trading.first_exit, trading.trade_pnl_report])
 def test_exit_search_sums_up_quotes_before_any_join(spark, tmp_path, job):
     at = dt.datetime(2026, 3, 2, 5, 0)  # one made-up quote
     for name, rows in {"quote_payloads": [("A-CE", at, '{"NSE_A-CE": 10.0}', at)], "instruments": []}.items():
