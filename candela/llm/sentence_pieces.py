@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.text import corpus_table, in_slices
+from candela.llm.tokenizer import PieceTable
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: A space, and the sign that models mark one with; at the end of a text they count alike.
 SPACES = " ▁"
-#: Some hundred characters up to the end of a word. The library takes half the time when texts come in such parts.
-PART = rf"(?s).{{1,400}}[{SPACES}]*[^{SPACES}]*"
+#: A word with the spaces before it, or the spaces at the end of a text.
+SPACED_WORD = rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+"
+#: Distinct words that a worker remembers, some 50 MB.
+KNOWN_WORDS = 300_000
 #: Numbers of the model file's fields: the normaliser among the model's, and its own settings with their defaults.
 NORMALIZER = 3
 SETTINGS = {"map": (2, b""), "dummy_prefix": (3, 1), "drop_extra_spaces": (4, 1), "mark_spaces": (5, 1)}
@@ -148,18 +152,32 @@ class PieceEncoder:
         #: Characters that a piece covers; bytes are set apart, since several make up a character.
         self._size = np.array([0 if inner.is_byte(i) else len(p) for i, p in zip(ids, pieces)])
         whole_words = not any("▁" in p.lstrip("▁") for p in pieces)  # no piece reaches from one word into the next
-        self._parts = re.compile(PART if whole_words else r"(?s).+").findall
+        self._known = PieceTable(self._ids_of, KNOWN_WORDS, SPACED_WORD if whole_words else r"(?s).+")
         self._byte = np.array([int(p[3:5], 16) if inner.is_byte(i) else -1 for i, p in zip(ids, pieces)])
 
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of rewritten words end to end, and how many each has."""
+        found = self._inner.encode(words, num_threads=1)  # Spark already runs one task per core
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, begins, ends): the spans, in UTF-8 bytes, follow each other without gaps.
 
         Of the bytes that spell one character, the last has the character's span and the others an empty one.
         """
-        new, source = self.normalize(text)
-        if not new:
+        return next(self.of_texts([text]))
+
+    def of_texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The same for each of several texts, whose new words reach the library together."""
+        rewritten = [self.normalize(text) for text in texts]
+        found = self._known.lay_out(new for new, _ in rewritten)
+        for text, (_, source), (ids, _, _) in zip(texts, rewritten, found, strict=True):
+            yield self._with_spans(text, source, ids)
+
+    def _with_spans(self, text: str, source: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if not len(ids):
             return (np.zeros(0, np.int32),) * 3
-        ids = np.concatenate(self._inner.encode(self._parts(new), return_type="numpy"))
         size, byte = self._size[ids], self._byte[ids]
         goes_on = np.append(byte[1:] & 0xC0 == 0x80, False) & (np.append(byte[1:], -1) >= 0)
         size[(byte >= 0) & ~goes_on] = 1
@@ -199,7 +217,7 @@ def encoded(spark: SparkSession, text: Column, model_path: str | None = None) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, nothing = encoder(model.value), (np.zeros(0, np.int32),) * 3
         for texts in in_slices(batches):
-            found = [pieces(t.as_py() or "") for t in texts]
+            found = list(pieces.of_texts([t or "" for t in texts.to_pylist()]))
             offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part))) for part in zip(nothing, *found)]
             yield pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])

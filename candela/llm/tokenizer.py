@@ -133,8 +133,8 @@ class PieceTable:
     #: Characters of the texts that are split at a time; a longer text is split alone.
     PART = 1_000_000
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
-        self._find = re.compile(PIECE).findall
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000, pattern: str = PIECE):
+        self._find = re.compile(pattern).findall
         self._compute = compute
         self._limit = limit
         self._clear()

@@ -143,6 +143,22 @@ def test_spans_equal_those_of_the_library():
         assert list(zip(*(part.tolist() for part in encode(text)))) == wanted
 
 
+def test_the_library_sees_each_word_once():
+    encode = sentence_pieces.PieceEncoder(sentence_pieces._model(None))
+    whole, seen = encode._inner, []
+
+    class Library:
+        def encode(self, words, **options):
+            seen.extend(words)
+            return whole.encode(words, **options)
+
+    encode._inner = Library()
+    texts = ["the cat and the cat", "", "and the dog"]
+    for text, (ids, _, _) in zip(texts, encode.of_texts(texts), strict=True):
+        assert ids.tolist() == encode.library.encode(text)
+    assert sorted(seen) == [" and", " cat", " dog", " the"]
+
+
 @pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf", "identity"])
 @pytest.mark.parametrize("drop", [True, False])
 def test_character_maps_rewrite_like_the_library(rule, drop):
