@@ -1,16 +1,18 @@
 """BPE encoding and decoding through a table of distinct words.
 
-Spark splits all texts into words, and the tokenizer sees each distinct word once. The ids go back to the
-texts by position: the commonest words, a table of bounded size, are in every task's memory, and only the
-occurrences of all other words travel through a join. Decoding joins every id to the bytes it stands for;
-that table has one row per vocabulary entry, so it is in every task's memory too.
+Spark counts the words of all texts, and the tokenizer sees each of the commonest once. Their ids, a table of
+bounded size, are in every task's memory. All other words are encoded where they stand, once per some hundred
+texts: there are so many that sending them to a table and back costs more than encoding them. Decoding joins every
+id to the bytes it stands for; that table has one row per vocabulary entry, so it is in every task's memory too.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,12 @@ class IdPieces:
         special = {t["id"]: t["content"].encode() for t in spec.get("added_tokens") or []}
         vocab = {i: t.encode() if i in special else bytes(map(alphabet.get, t)) for t, i in spec["model"]["vocab"].items()} | special
         pieces = [vocab.get(i, b"") for i in range(max(vocab) + 1)]
-        self._size = np.array([len(p) for p in pieces])
-        self._start = np.cumsum(self._size) - self._size
+        self.size = np.array([len(p) for p in pieces])
+        self._start = np.cumsum(self.size) - self.size
         self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
 
     def join(self, ids: np.ndarray) -> bytes:
-        size = self._size[ids]
+        size = self.size[ids]
         take = np.repeat(self._start[ids] - (np.cumsum(size) - size), size)
         take += np.arange(len(take))
         return self._bytes[take].tobytes()
@@ -53,87 +55,103 @@ def _numbers(ids: pa.ListScalar) -> np.ndarray:
 _PIECES: dict[int, IdPieces] = {}
 
 
+def _pieces(definition: str) -> IdPieces:
+    """The bytes of a tokenizer's ids, laid out once per Python process."""
+    key = hash(definition)
+    if key not in _PIECES:
+        _PIECES[key] = IdPieces(definition)
+    return _PIECES[key]
+
+
 def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None) -> Column:
     """The text of an array of token ids, special tokens included; broken UTF-8 becomes U+FFFD."""
     definition = spark.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        key = hash(definition.value)
-        if key not in _PIECES:
-            _PIECES[key] = IdPieces(definition.value)
-        return pa.array([_PIECES[key].join(_numbers(r)).decode("utf-8", "replace") for r in rows], pa.string())
+        pieces = _pieces(definition.value)
+        return pa.array([pieces.join(_numbers(r)).decode("utf-8", "replace") for r in rows], pa.string())
 
     return decode(ids)
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    pieces = F.regexp_extract_all("text", F.lit(tk.PIECE), F.lit(0))
-    return docs.select("doc_id", "text_hash", F.posexplode(pieces).alias("at", "word"))
+#: Words that keep their ids when they follow each other without anything between them.
+_FOLLOWS = re.compile(f"(?s)[{tk.WHITE_SPACE}].*[^{tk.WHITE_SPACE}]").fullmatch
 
 
-def word_table(docs: DataFrame, definition: str) -> DataFrame:
-    """(word, n, ids) for every distinct word of ``docs``, each encoded once."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+def encode_words(words: Iterable[str], definition: str) -> dict[str, bytes]:
+    """The ids of every word as 32-bit integers.
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = tk.encoder(shared.value)
-        for words in batches:
-            yield pa.array([ids_of(w) for w in words.to_pylist()], pa.list_(pa.int32()))
+    The tokenizer gets most words as one text, in a fraction of the time of single ones; the bytes that ids stand for
+    tell where each word ends.
+    """
+    ids_of, found = tk.encoder(definition), {}
+    row = [w for w in words if _FOLLOWS(w)]
+    if row:
+        ids = ids_of("".join(row))
+        ends, wanted = np.cumsum(_pieces(definition).size[ids]), np.cumsum([len(w.encode()) for w in row])
+        if np.isin(wanted, ends).all():  # else the tokenizer rewrites texts
+            cuts, data = (4 * np.searchsorted(ends, wanted) + 4).tolist(), ids.tobytes()
+            found = {w: data[a:b] for w, a, b in zip(row, [0, *cuts], cuts)}
+    return found | {w: ids_of(w).tobytes() for w in words if w not in found}
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n) for the words of ``docs`` that a table in memory is worth having for.
+
+    Long words are left out, and those that a batch of some thousand texts has once: most distinct words are rare.
+    """
 
-    counted = _occurrences(docs).groupBy("word").agg(F.count("*").alias("n"))
-    return stored(counted.withColumn("ids", encode("word")), "words")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = re.compile(tk.PIECE).findall
+        for batch in batches:
+            n = Counter()
+            for texts in in_slices([batch["text"]]):
+                n.update(chain.from_iterable(find(t or "") for t in texts.to_pylist()))
+            often = {w: k for w, k in n.items() if k > 1 and len(w) <= COMMON_CHARS}
+            yield pa.record_batch({"word": pa.array(often.keys(), pa.string()), "n": pa.array(often.values(), pa.int64())})
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long")
+    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
 def common_words(table: DataFrame, limit: int = COMMON_WORDS) -> DataFrame:
     """The words at least as frequent as the lowest frequency that keeps them within ``limit``."""
     step = F.floor(F.log2("n") * 4)
-    short = table.where(F.length("word") <= COMMON_CHARS)
     held, lowest = 0, None
-    for row in sorted(short.groupBy(step.alias("step")).count().collect(), reverse=True):  # 256 rows at most
+    for row in sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True):  # 256 rows at most
         held += row["count"]
         if held > limit:
             break
         lowest = row["step"]
-    return short.where(step >= lowest) if lowest is not None else short.limit(0)
+    return table.where(step >= lowest) if lowest is not None else table.limit(0)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_limit: int = COMMON_WORDS) -> DataFrame:
     """(doc_id, ids) of every row of ``docs``: the ids of its whole text, none for a null or empty one."""
-    spark = docs.sparkSession
-    definition = tk.tokenizer_json(tokenizer_path)
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    table = word_table(docs, definition)
-    common = common_words(table, common_limit)
-    found = common.select("word", "ids").toArrow()
-    known = spark.sparkContext.broadcast(
-        {w: np.array(i, np.int32).tobytes() for w, i in zip(found["word"].to_pylist(), found["ids"].to_pylist())}
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
+
+    @F.arrow_udf(T.BinaryType())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in batches:
+            ids = encode_words(words.to_pylist(), shared.value)
+            yield pa.array([ids[w] for w in words.to_pylist()], pa.binary())
+
+    found = common_words(word_counts(docs), common_limit).select("word", encode("word").alias("ids")).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast(dict(zip(found["word"].to_pylist(), found["ids"].to_pylist())))
 
     @F.arrow_udf("array<int>")
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        find, look_up = re.compile(tk.PIECE).findall, known.value.get
-        for texts, places, ids in in_slices(batches):
-            rows = []
-            for text, at, rare in zip(texts, places, ids):
-                parts = list(map(look_up, find(text.as_py() or "")))
-                if at.is_valid:
-                    ends = np.cumsum([0, *map(len, rare.values)])
-                    flat = rare.values.flatten().to_numpy(zero_copy_only=False).astype(np.int32, copy=False)
-                    for i, place in enumerate(at.as_py()):
-                        parts[place] = flat[ends[i] : ends[i + 1]].tobytes()
-                rows.append(np.frombuffer(b"".join(parts), np.int32))
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32)))
-
-    rare = _occurrences(docs).join(F.broadcast(common.select("word")), "word", "left_anti")
-    joined = rare.join(table.select("word", "ids"), "word")
-    by_text = joined.groupBy(F.col("doc_id").alias("rare_id"), F.col("text_hash").alias("rare_hash")).agg(
-        F.collect_list("at").alias("places"), F.collect_list("ids").alias("rare")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
-    return docs.join(by_text, same, "left").select("doc_id", assemble("text", "places", "rare").alias("ids"))
+    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        find, common = re.compile(tk.PIECE).findall, known.value
+        for texts in in_slices(batches):
+            split = [find(t or "") for t in texts.to_pylist()]
+            rare = set().union(*split).difference(common)
+            look_up = (common | encode_words(rare, shared.value)).__getitem__
+            rows = [b"".join(map(look_up, words)) for words in split]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+    return docs.select("doc_id", assemble("text").alias("ids"))
 
 
 @F.arrow_udf(T.BinaryType())

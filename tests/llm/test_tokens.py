@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -100,6 +101,17 @@ def test_word_table_round_trip(spark, docs, reference, common):
         assert r.decoded == (text or "")
 
 
+def test_words_encoded_together_have_their_own_ids(reference):
+    words = {w for text in odd_texts() for w in re.findall(tokenizer.PIECE, text or "")}
+    found = word_table.encode_words(words, tokenizer.tokenizer_json())
+    assert {w: np.frombuffer(ids, np.int32).tolist() for w, ids in found.items()} == {w: ids_of(reference, w) for w in words}
+
+
+def test_texts_stay_where_they_are_while_encoded(docs, capsys):
+    word_table.encode_documents(docs, common_limit=10).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert word_table.round_trips(none).count() == 0
