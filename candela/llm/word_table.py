@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,8 @@ from candela.llm.text import corpus_table, in_slices, stored
 #: Words that every task holds: at most so many, none longer than COMMON_CHARS.
 COMMON_WORDS = 300_000
 COMMON_CHARS = 64
+#: Texts whose words are counted together.
+COUNTED_TEXTS = 2_000
 
 
 class IdPieces:
@@ -63,14 +66,19 @@ def _pieces(definition: str) -> IdPieces:
     return _PIECES[key]
 
 
+def texts_of(rows: pa.Array, definition: str) -> pa.Array:
+    """The text of every array of token ids, special tokens included; broken UTF-8 becomes U+FFFD."""
+    pieces = _pieces(definition)
+    return pa.array([pieces.join(_numbers(r)).decode("utf-8", "replace") for r in rows], pa.string())
+
+
 def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None) -> Column:
-    """The text of an array of token ids, special tokens included; broken UTF-8 becomes U+FFFD."""
+    """The text of an array of token ids; see :func:`texts_of`."""
     definition = spark.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        pieces = _pieces(definition.value)
-        return pa.array([pieces.join(_numbers(r)).decode("utf-8", "replace") for r in rows], pa.string())
+        return texts_of(rows, definition.value)
 
     return decode(ids)
 
@@ -99,15 +107,13 @@ def encode_words(words: Iterable[str], definition: str) -> dict[str, bytes]:
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) for the words of ``docs`` that a table in memory is worth having for.
 
-    Long words are left out, and those that a batch of some thousand texts has once: most distinct words are rare.
+    Long words are left out, and those that COUNTED_TEXTS texts have once: most distinct words are rare.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = re.compile(tk.PIECE).findall
-        for batch in batches:
-            n = Counter()
-            for texts in in_slices([batch["text"]]):
-                n.update(chain.from_iterable(find(t or "") for t in texts.to_pylist()))
+        for texts in in_slices((batch["text"] for batch in batches), COUNTED_TEXTS):
+            n = Counter(chain.from_iterable(find(t or "") for t in texts.to_pylist()))
             often = {w: k for w, k in n.items() if k > 1 and len(w) <= COMMON_CHARS}
             yield pa.record_batch({"word": pa.array(often.keys(), pa.string()), "n": pa.array(often.values(), pa.int64())})
 
@@ -127,35 +133,59 @@ def common_words(table: DataFrame, limit: int = COMMON_WORDS) -> DataFrame:
     return table.where(step >= lowest) if lowest is not None else table.limit(0)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_limit: int = COMMON_WORDS) -> DataFrame:
-    """(doc_id, ids) of every row of ``docs``: the ids of its whole text, none for a null or empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
+def text_encoder(docs: DataFrame, definition: Broadcast, common_limit: int = COMMON_WORDS) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from some hundred texts to their ids, for use in tasks, with the commonest words of ``docs`` at hand."""
 
     @F.arrow_udf(T.BinaryType())
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in batches:
-            ids = encode_words(words.to_pylist(), shared.value)
+            ids = encode_words(words.to_pylist(), definition.value)
             yield pa.array([ids[w] for w in words.to_pylist()], pa.binary())
 
     found = common_words(word_counts(docs), common_limit).select("word", encode("word").alias("ids")).toArrow()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(found["word"].to_pylist(), found["ids"].to_pylist())))
 
+    def assemble(texts: pa.Array) -> pa.ListArray:
+        common = known.value
+        split = [re.findall(tk.PIECE, t or "") for t in texts.to_pylist()]
+        distinct = set().union(*split)
+        ids = encode_words(distinct.difference(common), definition.value)
+        ids.update((w, common[w]) for w in distinct if w in common)
+        rows = [b"".join(map(ids.__getitem__, words)) for words in split]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+    return assemble
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, common_limit: int = COMMON_WORDS) -> DataFrame:
+    """(doc_id, ids) of every row of ``docs``: the ids of its whole text, none for a null or empty one."""
+    assemble = text_encoder(docs, docs.sparkSession.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path)), common_limit)
+
     @F.arrow_udf("array<int>")
-    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find, common = re.compile(tk.PIECE).findall, known.value
-        for texts in in_slices(batches):
-            split = [find(t or "") for t in texts.to_pylist()]
-            rare = set().union(*split).difference(common)
-            look_up = (common | encode_words(rare, shared.value)).__getitem__
-            rows = [b"".join(map(look_up, words)) for words in split]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(assemble, in_slices(batches))
+
+    return docs.select("doc_id", encode("text").alias("ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, common_limit: int = COMMON_WORDS) -> DataFrame:
+    """(doc_id, ids, decoded) of every row of ``docs``: the ids as little-endian unsigned 32-bit integers, and the text they decode to.
+
+    One Python worker per task does both, so the ids of a text are never held by two of them.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(tk.tokenizer_json(tokenizer_path))
+    assemble = text_encoder(docs, definition, common_limit)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(assemble, in_slices(batches)):
+            yield pa.StructArray.from_arrays([bytes_of(ids), texts_of(ids, definition.value)], ["ids", "decoded"])
 
-    return docs.select("doc_id", assemble("text").alias("ids"))
+    return docs.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*")
 
 
-@F.arrow_udf(T.BinaryType())
-def id_bytes(ids: pa.Array) -> pa.Array:
+def bytes_of(ids: pa.Array) -> pa.Array:
     """Ids as little-endian unsigned 32-bit integers."""
     return pa.array([_numbers(r).astype("<u4").tobytes() for r in ids], pa.binary())
 
@@ -168,10 +198,9 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trips(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids and of the text decoded from them, for every row of ``docs``."""
-    encoded = encode_documents(docs)
-    return encoded.select(
+    return encode_and_decode(docs).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded(docs.sparkSession, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -112,6 +112,16 @@ def test_texts_stay_where_they_are_while_encoded(docs, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_task_encodes_and_decodes_in_one_worker(docs, reference, capsys):
+    both = word_table.encode_and_decode(docs, common_limit=10)
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    for r, text in zip(both.orderBy("doc_id").collect(), odd_texts(), strict=True):
+        assert (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) == (ids_of(reference, text), text or "")
+    word_table.round_trips(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert word_table.round_trips(none).count() == 0
